@@ -1,0 +1,14 @@
+"""Derived tables against their reference SQL on the sf0.01 tables and the odd-row copy."""
+
+import pytest
+
+from carebook import jobs
+from carebook.oracle import reference_sql
+from conftest import assert_same
+
+
+@pytest.mark.parametrize("name", ["arv_current", "arv_previous", "care_enrollment"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, name, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(getattr(jobs, name)(spark, path), path, reference_sql(name))
