@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES
 from carebook.plans import arv as arv_plan
-from carebook.plans import base, cohorts, enrollment, serials
+from carebook.functions import render
+from carebook.plans import base, cohorts, enrollment, identifiers, measures, pregnancy, retrieval, serials, temporal
 from carebook.sources.tables import load_tables, table_row_counts
 
 # The evaluation date of the standard quarterly reports.
@@ -212,6 +213,325 @@ def order_pre_art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF
     return serials.order_pre_art_register(_pre_art_rows(t, enr, as_of)).select("facility_id", "person_id", "row_no")
 
 
+# ---------------------------------------------------------------- per-person measures
+
+def first_encounter_at_facility(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.first_encounter_at_facility(load_tables(spark, source), as_of)
+
+
+def first_who_stage(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.first_who_stage(load_tables(spark, source), as_of)
+
+
+def last_hiv_encounter(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.last_hiv_encounter(load_tables(spark, source), as_of)
+
+
+def last_return_date(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.last_return_date(load_tables(spark, source), as_of)
+
+
+def ctx_start_dates(spark: SparkSession, source: str) -> DataFrame:
+    return measures.ctx_start_dates(load_tables(spark, source))
+
+
+def inh_start_dates(spark: SparkSession, source: str) -> DataFrame:
+    return measures.inh_start_dates(load_tables(spark, source))
+
+
+def tb_treatment_starts(spark: SparkSession, source: str) -> DataFrame:
+    return measures.tb_treatment_starts(load_tables(spark, source))
+
+
+def death_date(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.death_date(load_tables(spark, source), as_of)
+
+
+def care_outcome(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.care_outcome(load_tables(spark, source), as_of)
+
+
+def patient_ages(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return measures.patient_ages(t, enr, as_of)
+
+
+def age_groups(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return measures.age_groups(load_tables(spark, source), as_of)
+
+
+def art_start_month(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, enr = _enrolled(spark, source)
+    return measures.art_start_month(serials.art_start_date(enr, as_of))
+
+
+def entry_points(spark: SparkSession, source: str) -> DataFrame:
+    return measures.entry_points(load_tables(spark, source))
+
+
+def demographics(spark: SparkSession, source: str) -> DataFrame:
+    return measures.demographics(load_tables(spark, source))
+
+
+def identifier_columns(spark: SparkSession, source: str) -> DataFrame:
+    return measures.identifier_columns(load_tables(spark, source))
+
+
+def attribute_columns(spark: SparkSession, source: str) -> DataFrame:
+    return measures.attribute_columns(load_tables(spark, source))
+
+
+def identifier_lists(spark: SparkSession, source: str) -> DataFrame:
+    return measures.identifier_lists(load_tables(spark, source))
+
+
+# ---------------------------------------------------------------- retrieval
+
+# Restrictions of the standard growth and lab fetch; the empty list and the
+# unknown column show that such restrictions are ignored.
+OBS_FETCH = {"concept_id": [5089, 5497, 730], "location_id": [1, 2, 3], "value_coded": [], "no_such_column": [1]}
+VISIT_FETCH = {"encounter_type": [1, 2, 3, 4, 13], "location_id": [1, 5, 9], "form_id": [], "no_such_column": [7]}
+
+
+def select_obs(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, restrictions=None) -> DataFrame:
+    obs = retrieval.select_obs(load_tables(spark, source), restrictions or OBS_FETCH, as_of)
+    return obs.select(*retrieval.OBS_COLUMNS)
+
+
+def select_encounters(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, restrictions=None) -> DataFrame:
+    return retrieval.select_encounters(load_tables(spark, source), restrictions or VISIT_FETCH, as_of)
+
+
+def select_obs_by_encounter(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return retrieval.select_obs_by_encounter(load_tables(spark, source), {"concept_id": [5089, 5090]},
+                                             {"encounter_type": [1, 2, 3, 4]}, as_of)
+
+
+def data_entry_cohort(spark: SparkSession, source: str, location=1, start=dt.date(2010, 1, 1),
+                      end=dt.date(2010, 12, 31)) -> DataFrame:
+    return retrieval.data_entry_cohort(load_tables(spark, source), location, start, end)
+
+
+def return_date_cohort(spark: SparkSession, source: str, location=1, start=dt.date(2012, 1, 1),
+                       end=dt.date(2012, 3, 31)) -> DataFrame:
+    return retrieval.return_date_cohort(load_tables(spark, source), location, start, end)
+
+
+def observation_cohort(spark: SparkSession, source: str, concepts=(5497, 730), start=dt.date(2011, 1, 1),
+                       end=dt.date(2011, 12, 31)) -> DataFrame:
+    return retrieval.observation_cohort(load_tables(spark, source), concepts, start, end)
+
+
+def dedupe_adjacent_obs(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, source)
+    return retrieval.dedupe_adjacent_obs(t, retrieval.select_obs(t, OBS_FETCH, as_of)).select("obs_id", "person_id")
+
+
+def page_per_patient(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, start: int = 1,
+                     size: int | None = 3) -> DataFrame:
+    t = load_tables(spark, source)
+    return retrieval.page_per_patient(t, retrieval.select_obs(t, OBS_FETCH, as_of), start, size)
+
+
+def tb_screening_obs(spark: SparkSession, source: str) -> DataFrame:
+    return retrieval.tb_screening_obs(load_tables(spark, source))
+
+
+# ---------------------------------------------------------------- temporal rules
+
+def medication_intervals(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return temporal.medication_intervals(load_tables(spark, source), as_of)
+
+
+def clinical_snapshots(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return temporal.clinical_snapshots(load_tables(spark, source), as_of)
+
+
+def art_eligibility(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.art_eligibility(t, serials.art_start_date(enr, as_of), as_of)
+
+
+def baseline_obs_at_art_start(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, concepts=(5497, 730),
+                              age_limit: int | None = None) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.baseline_obs(t, serials.art_start_date(enr, as_of), list(concepts), as_of, age_limit)
+
+
+def art_start_baselines(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.art_start_baselines(t, serials.art_start_date(enr, as_of), as_of)
+
+
+def anchored_obs_series(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, concepts=(5089,)) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.anchored_obs_series(t, serials.art_start_date(enr, as_of), list(concepts))
+
+
+def milestone_values(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, concepts=(5089,),
+                     month: int = 6) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.milestone_values(t, serials.art_start_date(enr, as_of), list(concepts), month).select(
+        "patient_id", "milestone", "obs_id", "obs_datetime", "value_numeric")
+
+
+def pre_art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The pre-ART register (26 labeled columns) for every facility, with ``row_no`` in register order."""
+    from carebook.plans import registers
+    return registers.pre_art_register(load_tables(spark, source), as_of)
+
+
+def art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ART register (36 labeled columns) for every facility, with ``row_no`` in register order."""
+    from carebook.plans import registers
+    return registers.art_register(load_tables(spark, source), as_of)
+
+
+def register_series(spark: SparkSession, source: str, start=dt.date(2011, 7, 1), end=DEFAULT_AS_OF,
+                    every_months: int = 3) -> DataFrame:
+    """The ART register for each facility and each quarter-end date from ``start`` to ``end``, in one run."""
+    from carebook.plans import registers
+    dates, d = [], start
+    while d <= end:
+        dates.append(d)
+        m = d.month - 1 + every_months
+        d = dt.date(d.year + m // 12, m % 12 + 1, 1)
+    return registers.register_series(load_tables(spark, source), registers.art_register, dates)
+
+
+def milestone_tb_status(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, month: int = 6) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return temporal.milestone_tb_status(t, serials.art_start_date(enr, as_of), month).drop("month")
+
+
+def art_followup_milestones(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from carebook.plans import registers
+    t, enr = _enrolled(spark, source)
+    return registers.followup_cells(t, serials.art_start_date(enr, as_of))
+
+
+# ---------------------------------------------------------------- pregnancy
+
+def pregnancy_evidence(spark: SparkSession, source: str) -> DataFrame:
+    return pregnancy.pregnancy_evidence(load_tables(spark, source))
+
+
+def pregnancy_due_date_estimates(spark: SparkSession, source: str) -> DataFrame:
+    return pregnancy.pregnancy_due_date_estimates(load_tables(spark, source))
+
+
+def pregnancy_due_date(spark: SparkSession, source: str) -> DataFrame:
+    return pregnancy.pregnancy_due_date(pregnancy.pregnancy_due_date_estimates(load_tables(spark, source)))
+
+
+def pregnancy_episodes(spark: SparkSession, source: str) -> DataFrame:
+    return pregnancy.pregnancy_episodes(load_tables(spark, source))
+
+
+def pregnancy_episode_due_dates(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pregnancy.pregnancy_episode_due_dates(pregnancy.pregnancy_episodes(load_tables(spark, source)), as_of)
+
+
+# ---------------------------------------------------------------- clinic numbers
+
+def latest_serial_per_facility(spark: SparkSession, source: str) -> DataFrame:
+    return identifiers.latest_serial_per_facility(load_tables(spark, source))
+
+
+def patients_missing_identifier(spark: SparkSession, source: str) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return identifiers.patients_missing_identifier(t, enr).select("facility_id", "patient_id", "uuid")
+
+
+def missing_identifier_counts(spark: SparkSession, source: str) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return identifiers.missing_identifier_counts(t, identifiers.patients_missing_identifier(t, enr))
+
+
+def assign_identifiers(spark: SparkSession, source: str) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return identifiers.assign_identifiers(t, enr)
+
+
+def export_identifier_rows(spark: SparkSession, source: str, identifier_type: int = 11, creator: int = 1,
+                           created_at=dt.datetime(2012, 7, 1), store: str | None = None) -> DataFrame:
+    """Assign clinic numbers and append them as identifier rows to ``store``.
+
+    The store is a Parquet folder of extra ``patient_identifier`` rows read
+    together with the table, so a second run after appending assigns nothing.
+    Returns the rows appended by this run.
+    """
+    t, enr = _enrolled(spark, source)
+    store = store or output_folder(spark, "identifier_store")
+    known = t.patient_identifier
+    existing = _read_store(spark, store)
+    if existing is not None:
+        known = known.unionByName(existing, allowMissingColumns=True)
+    assigned = identifiers.assign_identifiers(t, enr, identifiers=known)
+    rows = identifiers.identifier_rows(assigned, enr, identifier_type, creator, created_at)
+    rows.write.mode("append").parquet(store)
+    appended = _read_store(spark, store)
+    if existing is not None:
+        appended = appended.join(existing.select("patient_id", "identifier"), ["patient_id", "identifier"],
+                                 "left_anti")
+    return appended
+
+
+def _read_store(spark: SparkSession, store: str):
+    try:
+        df = spark.read.parquet(store)
+    except Exception:
+        return None
+    return df.select("patient_id", "identifier", "identifier_type", "preferred", "location_id", "creator",
+                     "date_created", "voided",
+                     F.lit(None).cast("bigint").alias("patient_identifier_id"), F.lit(None).cast("string").alias("uuid"))
+
+
+# ---------------------------------------------------------------- rendering
+
+def render_who_stage(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    first = measures.first_who_stage(load_tables(spark, source), as_of)
+    return first.select("person_id", render.who_stage_cell(F.col("value_coded"), F.col("obs_datetime")).alias("cell"))
+
+
+def render_measurements(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    base_cd4 = temporal.baseline_obs(t, serials.art_start_date(enr, as_of), [5497, 730], as_of)
+    concepts = base.broadcast_if_small(t.concept.select("concept_id", "units", "is_numeric"))
+    return base_cd4.join(concepts, "concept_id", "left").select(
+        "patient_id", render.measurement_cell(F.col("value_numeric"), F.col("units"), F.col("is_numeric")).alias("cell"))
+
+
+def render_date_lists(spark: SparkSession, source: str, pattern: str = "MM/yyyy", template: str = "%s") -> DataFrame:
+    ctx = measures.ctx_start_dates(load_tables(spark, source))
+    return ctx.select("person_id", render.date_list_cell(F.col("start_dates"), pattern, template).alias("cell"))
+
+
+def render_intervals(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return render.render_intervals(temporal.medication_intervals(load_tables(spark, source), as_of))
+
+
+def render_tb_treatment(spark: SparkSession, source: str) -> DataFrame:
+    tb = measures.tb_treatment_starts(load_tables(spark, source))
+    return tb.select("person_id", render.tb_treatment_cell(F.col("start_dates"), F.col("tb_registration_no"))
+                     .alias("cell"))
+
+
+def render_eligibility(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    elig = art_eligibility(spark, source, as_of)
+    reason_cell, date_cell = render.eligibility_cells(F.col("reason"), F.col("evidence"), F.col("eligibility_date"))
+    return elig.select("person_id", reason_cell.alias("reason_cell"), date_cell.alias("date_cell"))
+
+
+def render_addresses(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    chosen = measures.demographics(t).filter(F.col("person_address_id").isNotNull()).select(
+        "person_id", "person_address_id")
+    addr = t.person_address.drop("person_id", "preferred", "voided")
+    return chosen.join(addr, "person_address_id").select("person_id", render.address_cell().alias("cell"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "uuid", "DataFrame", "SparkSession", "F", "DEFAULT_CODES", "arv_plan", "base", "cohorts",
-    "enrollment", "serials", "load_tables", "table_row_counts", "annotations"}]
+    "enrollment", "serials", "load_tables", "table_row_counts", "annotations", "render", "identifiers",
+    "measures", "pregnancy", "retrieval", "temporal", "OBS_FETCH", "VISIT_FETCH", "DEFAULT_AS_OF"}]
