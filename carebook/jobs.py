@@ -531,6 +531,78 @@ def render_addresses(spark: SparkSession, source: str) -> DataFrame:
     return chosen.join(addr, "person_address_id").select("person_id", render.address_cell().alias("cell"))
 
 
+# ---------------------------------------------------------------- sinks and rebuilds
+
+def rebuild_derived_tables(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Rebuild the four derived tables from full history as new published versions under ``out``.
+
+    Enrollment is computed from the ARV table written by this same run.
+    Returns one row per written table with the number of rows written.
+    """
+    from carebook.sources import derived
+    t = load_tables(spark, source)
+    out = out or output_folder(spark, "derived")
+    version = derived.new_version()
+    paths = {
+        "arv_current": derived.write_version(arv_plan.arv_current(t), out, "arv_current", version),
+        "arv_previous": derived.write_version(arv_plan.arv_previous(t), out, "arv_previous", version),
+        "pregnancy": derived.write_version(pregnancy.pregnancy_episodes(t), out, "pregnancy", version),
+    }
+    arv_written = spark.read.parquet(paths["arv_current"])
+    paths["enrollment"] = derived.write_version(enrollment.care_enrollment(t, arv=arv_written), out,
+                                                "enrollment", version)
+    derived.publish(spark, out, [(n, version, p) for n, p in paths.items()])
+    counts = None
+    for name, path in paths.items():
+        part = spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+PRE_ART_REPORT = "MOH 361A"
+
+
+def write_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the pre-ART register as one CSV per facility; one row per written file."""
+    from carebook.plans import registers
+    from carebook.sources.register_csv import write_register_csv as write_csv
+    from carebook.session import materialize
+    t = load_tables(spark, source)
+    out = out or output_folder(spark, "registers")
+    register = materialize(registers.pre_art_register(t, as_of))
+    return write_csv(register, registers.PRE_ART.labels, t.facility, PRE_ART_REPORT, as_of, out)
+
+
+def read_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Cells of a written pre-ART register (written first when no ``path`` is given)."""
+    from carebook.sources.register_csv import read_register_csv as read_csv
+    if path is None:
+        path = output_folder(spark, "registers")
+        write_register_csv(spark, source, as_of, path).collect()
+    return read_csv(spark, path)
+
+
+def export_cohort_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Pre-ART cohort of every clinic site taken as its own facility, written as location_id,person_id CSV."""
+    t, enr = _enrolled(spark, source)
+    sites = base.broadcast_if_small(t.care_location.select(F.col("location_id").alias("facility_id"), "location_id"))
+    members = cohorts.pre_art_cohort(t, enr, as_of, sites=sites).select(
+        F.col("facility_id").alias("location_id"), "person_id")
+    out = out or output_folder(spark, "cohort_members")
+    members.coalesce(1).write.mode("error").option("header", "true").csv(out)
+    return (spark.read.option("header", "true").schema("location_id bigint, person_id bigint").csv(out))
+
+
+def build_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A user-defined register: the active-in-care cohort with name, sex, enrollment, last visit and outcome."""
+    from carebook.plans import registers
+    t, enr = _enrolled(spark, source)
+    return registers.build_register(
+        registers.RegisterContext(t=t, enrollment=enr, cohort=cohorts.active_in_care_cohort(t, enr, as_of),
+                                  as_of=as_of), registers.CARE_SUMMARY)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "uuid", "DataFrame", "SparkSession", "F", "DEFAULT_CODES", "arv_plan", "base", "cohorts",
     "enrollment", "serials", "load_tables", "table_row_counts", "annotations", "render", "identifiers",

@@ -17,20 +17,20 @@ from carebook.sources.tables import Tables
 
 # Dimension tables are broadcast only after their row count is checked.
 BROADCAST_MAX_ROWS = 200_000
-_small_checked: dict[int, tuple[DataFrame, bool]] = {}
+_small_checked: dict[tuple[int, int], bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise return it as is.
 
-    The count runs once per DataFrame object. Beyond the bound Spark falls back
-    to a shuffled join, so a dimension that grows never lands whole in memory.
+    The count runs once per distinct plan (by its semantic hash). Beyond the
+    bound Spark falls back to a shuffled join, so a dimension that grows never
+    lands whole in memory.
     """
-    key = id(df)
+    key = (df.semanticHash(), max_rows)
     if key not in _small_checked:
-        # the DataFrame is kept with its answer so its id cannot be reused
-        _small_checked[key] = (df, df.limit(max_rows + 1).count() <= max_rows)
-    return F.broadcast(df) if _small_checked[key][1] else df
+        _small_checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _small_checked[key] else df
 
 
 def live(df: DataFrame) -> DataFrame:

@@ -324,6 +324,22 @@ ART = RegisterSpec(
     facility_sources=frozenset({"status"}))
 
 
+# An example of a user-defined register built from the same sources.
+CARE_SUMMARY = RegisterSpec(
+    name="Care summary",
+    columns=[
+        RegisterColumn("Person ID", None, text("person_id")),
+        RegisterColumn("Name", "demo", text("name")),
+        RegisterColumn("Sex", "demo", text("gender")),
+        RegisterColumn("Enrollment Date", "enrollment", day("enrollment_date")),
+        RegisterColumn("Last HIV Encounter Date", "last_visit", day("last_visit")),
+        RegisterColumn("Last Return to Clinic Date", "rtc", day("return_date")),
+        RegisterColumn("LTFU TO DEAD", "outcome", text("outcome_cell")),
+    ],
+    sources={"demo": _demo, "enrollment": _enr, "last_visit": _last_visit, "rtc": _last_rtc, "outcome": _outcome},
+    order=lambda: [F.col("enrollment_date").asc_nulls_last(), F.col("person_id")])
+
+
 def followup_cells(t: Tables, art_start: DataFrame, codes: Codes = DEFAULT_CODES,
                    months: Sequence[int] = FOLLOWUP_MONTHS) -> DataFrame:
     """Per (anchored patient, month): CD4, weight and TB status cells with one 'Mth n)' line per milestone.
@@ -373,33 +389,69 @@ def _has_candidates(t: Tables, codes: Codes) -> DataFrame:
 
 # ------------------------------------------------------------------ entry points
 
+# Questions every register column reads; obs of other questions are never needed.
+REGISTER_CONCEPTS = (
+    966, 1088, 1250, 1895, 2154, 1086, 1087, 2157,          # ARV regimens
+    1040, 1030, 1042, 6042, 5356, 1224, 1946, 1596, 7015,   # HIV tests, WHO stage, discontinuation, transfer in
+    1570, 1734, 1573, 6206, 1733, 1285, 1502, 5096,         # death, transfer out, return visit
+    5497, 730, 5089, 5090,                                  # CD4, weight, height
+    1263, 1270, 1193, 1110, 1637, 1111, 6903, 1264, 1113,   # CTX and INH
+    1268, 1109, 1262, 1925, 1261, 1277, 1278, 2041,         # TB treatment, CTX, fluconazole
+    307, 7178, 5959, 1069,                                  # TB screening
+    5272, 1790, 45, 1856, 1834, 1835, 2055, 1181, 1251, 1992, 1854, 5596, 1855, 5992, 1279, 1836,  # pregnancy
+)
+# Any obs answered "on TB treatment" counts for TB screening, whatever the question.
+TB_TREATMENT_ANSWER = 1260
+
+
+def shared_tables(t: Tables) -> Tables:
+    """The tables with obs cut to the register questions, exact repeats removed, both computed once.
+
+    Every column source of a register reads these instead of rescanning the
+    raw obs table, so the largest table is read and shuffled once per build.
+    """
+    from carebook.session import materialize
+    obs = (t.obs.filter(F.col("concept_id").isin(list(REGISTER_CONCEPTS))
+                        | (F.col("value_coded") == TB_TREATMENT_ANSWER))
+           .dropDuplicates(["person_id", "obs_id"]))
+    return t.replace(obs=materialize(obs), encounter=materialize(t.encounter))
+
+
 def register_context(t: Tables, as_of, cohort_fn, codes: Codes = DEFAULT_CODES,
-                     enrollment: DataFrame | None = None) -> RegisterContext:
-    enr = enrollment if enrollment is not None else enrollment_plan.care_enrollment(t, codes)
+                     enrollment: DataFrame | None = None, shared: bool = True) -> RegisterContext:
+    from carebook.session import materialize
+    if shared:
+        t = shared_tables(t)
+    enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     sites = facility_sites(t)
     return RegisterContext(t=t, enrollment=enr, cohort=cohort_fn(t, enr, as_of, codes, sites), as_of=as_of,
                            codes=codes, sites=sites)
 
 
-def pre_art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None) -> DataFrame:
+def pre_art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,
+                     shared: bool = True) -> DataFrame:
     """The pre-ART care register (26 columns) for every facility as of a date."""
-    return build_register(register_context(t, as_of, cohorts.pre_art_cohort, codes, enrollment), PRE_ART)
+    return build_register(register_context(t, as_of, cohorts.pre_art_cohort, codes, enrollment, shared), PRE_ART)
 
 
-def art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None) -> DataFrame:
+def art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,
+                 shared: bool = True) -> DataFrame:
     """The ART register (36 columns) for every facility as of a date."""
-    return build_register(register_context(t, as_of, cohorts.art_cohort, codes, enrollment), ART)
+    return build_register(register_context(t, as_of, cohorts.art_cohort, codes, enrollment, shared), ART)
 
 
 def register_series(t: Tables, spec_fn: Callable, dates: Sequence[dt.date], codes: Codes = DEFAULT_CODES,
                     enrollment: DataFrame | None = None) -> DataFrame:
     """One register per facility and per evaluation date, as one DataFrame with an ``as_of`` column.
 
-    Enrollment does not depend on the date and is computed once for all dates.
+    The shared obs slice and enrollment do not depend on the date and are
+    computed once for all dates.
     """
-    enr = enrollment if enrollment is not None else enrollment_plan.care_enrollment(t, codes)
+    from carebook.session import materialize
+    t = shared_tables(t)
+    enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     out = None
     for d in dates:
-        part = spec_fn(t, d, codes, enr).withColumn("as_of", F.lit(d))
+        part = spec_fn(t, d, codes, enr, shared=False).withColumn("as_of", F.lit(d))
         out = part if out is None else out.unionByName(part)
     return out

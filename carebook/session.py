@@ -38,12 +38,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a reused intermediate by a reliable checkpoint.
+    """Compute a reused intermediate once and cut its lineage.
 
-    Uses the cluster's shared checkpoint folder, so a lost executor does not
-    force a recompute from the raw tables. Without a configured folder the
-    DataFrame is returned unchanged (correct, only recomputed when reused).
+    With the cluster's shared checkpoint folder (``spark.checkpoint.dir``) this
+    is a reliable checkpoint, so a lost executor does not force a recompute
+    from the raw tables. Without one the rows are persisted in memory and on
+    local disk instead, which Spark recomputes from lineage if blocks are lost.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist()
     return df.checkpoint(eager=True)
