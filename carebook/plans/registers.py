@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions import render
 from carebook.functions.dates import as_of_ts, decimal_age
-from carebook.operators.numbering import number_rows
+from carebook.operators.numbering import number_rows, number_rows_split
 from carebook.plans import cohorts, enrollment as enrollment_plan, measures, pregnancy, serials, temporal
 from carebook.plans.base import broadcast_if_small, facility_sites
 from carebook.sources.tables import Tables
@@ -62,6 +62,9 @@ class RegisterSpec:
     sources: dict[str, SourceFn]
     order: Callable[[], list[Column]]
     facility_sources: frozenset = frozenset()
+    # leading part of ``order`` as (name, expression, sort order) buckets, so a
+    # large facility is numbered bucket by bucket rather than in one task
+    buckets: Callable[[], list] | None = None
 
     @property
     def labels(self) -> list[str]:
@@ -80,7 +83,10 @@ def build_register(ctx: RegisterContext, spec: RegisterSpec) -> DataFrame:
         src = ctx.source(name, spec.sources[name])
         keys = ["facility_id", "person_id"] if name in spec.facility_sources else ["person_id"]
         df = df.join(src, keys, "left")
-    df = number_rows(df, ["facility_id"], spec.order())
+    if spec.buckets is None:
+        df = number_rows(df, ["facility_id"], spec.order())
+    else:
+        df = number_rows_split(df, ["facility_id"], spec.buckets(), spec.order())
     return df.select("facility_id", "row_no", *[c.value().alias(c.label) for c in spec.columns])
 
 
@@ -212,7 +218,9 @@ PRE_ART = RegisterSpec(
     name="MOH 361A", columns=PRE_ART_COLUMNS, sources=PRE_ART_SOURCES,
     order=lambda: [F.col("transfer_in").asc_nulls_last(), F.col("enrollment_date").asc_nulls_last(),
                    F.col("serial").asc_nulls_last(), F.col("person_id")],
-    facility_sources=frozenset({"status", "first_at_facility"}))
+    facility_sources=frozenset({"status", "first_at_facility"}),
+    buckets=lambda: [("_tin", F.col("transfer_in"), F.col("_tin").asc_nulls_last()),
+                     ("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())])
 
 
 # ------------------------------------------------------------------ ART register
@@ -321,7 +329,9 @@ ART = RegisterSpec(
     order=lambda: [F.date_format("art_start_date", "yyyy-MM").asc_nulls_last(),
                    F.col("transfer_in").desc_nulls_last(), F.col("art_start_date").asc_nulls_last(),
                    F.col("serial").asc_nulls_last(), F.col("person_id")],
-    facility_sources=frozenset({"status"}))
+    facility_sources=frozenset({"status"}),
+    buckets=lambda: [("_ym", F.date_format("art_start_date", "yyyy-MM"), F.col("_ym").asc_nulls_last()),
+                     ("_tin", F.col("transfer_in"), F.col("_tin").desc_nulls_last())])
 
 
 # An example of a user-defined register built from the same sources.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions.dates import as_of_ts
 from carebook.operators.dedupe import drop_adjacent_duplicates
+from carebook.operators.numbering import number_rows_split
 from carebook.plans.base import live, obs_where
 from carebook.sources.tables import Tables
 
@@ -100,15 +101,15 @@ def page_per_patient(t: Tables, obs: DataFrame, start: int = 0, size: int | None
                      descending: bool = True) -> DataFrame:
     """Per person: skip ``start`` rows, drop double entries, keep ``size`` rows; ``rank`` is 1-based."""
     order = _desc_order() if descending else [F.col("obs_datetime").asc(), F.col("obs_id").asc()]
-    by_person = Window.partitionBy("person_id").orderBy(*order)
+    day_order = F.col("_d").desc() if descending else F.col("_d").asc()
+    by_day = [("_d", F.to_date("obs_datetime"), day_order)]
     df = (obs.join(group_parents(t), "obs_id", "left")
           .withColumn("_day", F.to_date("obs_datetime"))
-          .withColumn("_parent", F.coalesce("_parent", F.lit(False)))
-          .withColumn("_pos", F.row_number().over(by_person))
-          .withColumn("_skipped", F.col("_pos") <= start))
+          .withColumn("_parent", F.coalesce("_parent", F.lit(False))))
+    df = number_rows_split(df, ["person_id"], by_day, order, "_pos").withColumn("_skipped", F.col("_pos") <= start)
     kept = drop_adjacent_duplicates(df, ["person_id", "_day"], order, DEDUPE_COMPARE,
                                     keep=F.col("_parent"), first_flag="_skipped")
-    kept = kept.filter(~F.col("_skipped")).withColumn("rank", F.row_number().over(by_person))
+    kept = number_rows_split(kept.filter(~F.col("_skipped")), ["person_id"], by_day, order, "rank")
     if size is not None:
         kept = kept.filter(F.col("rank") <= size)
     return kept.select("person_id", "rank", "obs_id", "obs_datetime")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions.dates import as_of_ts
-from carebook.operators.numbering import number_rows
+from carebook.operators.numbering import number_rows_split
 from carebook.plans.base import facilities, live
 
 TRANSFER_IN = "Transfer In"
@@ -34,8 +34,10 @@ def art_serial(cohort_status: DataFrame, enrollment: DataFrame) -> DataFrame:
     enr = enrollment.select(F.col("patient_id").alias("person_id"), "first_arv_date")
     df = cohort_status.join(enr, "person_id", "left").withColumn(
         "_month", F.date_format("first_arv_date", "yyyy-MM"))
-    df = number_rows(df, ["facility_id", "_month", "transfer_in"],
-                     [F.col("first_arv_date").asc_nulls_last(), F.col("person_id")], "_n")
+    day = F.to_date("first_arv_date")
+    df = number_rows_split(df, ["facility_id", "_month", "transfer_in"],
+                           [("_day", day, F.col("_day").asc_nulls_last())],
+                           [F.col("first_arv_date").asc_nulls_last(), F.col("person_id")], "_n")
     return df.select("facility_id", "person_id", "transfer_in", "first_arv_date",
                      F.when(F.col("transfer_in"), F.lit(TRANSFER_IN)).otherwise(F.col("_n").cast("string"))
                      .alias("serial"))
@@ -43,7 +45,9 @@ def art_serial(cohort_status: DataFrame, enrollment: DataFrame) -> DataFrame:
 
 def order_art_register(rows: DataFrame) -> DataFrame:
     """Row order within a facility: start month, transfers first, start date, serial as text, person."""
-    return number_rows(rows, ["facility_id"], [
+    return number_rows_split(rows, ["facility_id"], [
+        ("_ym", F.date_format("art_start_date", "yyyy-MM"), F.col("_ym").asc_nulls_last()),
+        ("_tin", F.col("transfer_in"), F.col("_tin").desc_nulls_last())], [
         F.date_format("art_start_date", "yyyy-MM").asc_nulls_last(),
         F.col("transfer_in").desc_nulls_last(),
         F.col("art_start_date").asc_nulls_last(),
@@ -76,7 +80,9 @@ def pre_art_serial(t, cohort: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFr
 
 def order_pre_art_register(rows: DataFrame) -> DataFrame:
     """Row order within a facility: transfer status (false first), enrollment date, serial, person."""
-    return number_rows(rows, ["facility_id"], [
+    return number_rows_split(rows, ["facility_id"], [
+        ("_tin", F.col("transfer_in"), F.col("_tin").asc_nulls_last()),
+        ("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())], [
         F.col("transfer_in").asc_nulls_last(),
         F.col("enrollment_date").asc_nulls_last(),
         F.col("serial").asc_nulls_last(),

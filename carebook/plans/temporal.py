@@ -10,6 +10,7 @@ from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions.dates import as_of_ts, full_months
 from carebook.operators.intervals import START, STOP, pair_intervals
 from carebook.operators.nearest import milestone_matches, nearest_in_window
+from carebook.operators.numbering import number_rows_split
 from carebook.plans.base import live, obs_where
 from carebook.plans.retrieval import tb_screening_obs
 from carebook.sources.tables import Tables
@@ -52,7 +53,14 @@ def _stage_number(answer: Column, answers) -> Column:
 
 
 def clinical_snapshots(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Running state after each relevant obs: latest stages, CD4 count and percent, ever-positive PCR."""
+    """Running state after each relevant obs: latest stages, CD4 count and percent, ever-positive PCR.
+
+    Computed in two levels so one person with a very long history never
+    needs one window task: a per-(person, day) summary carries each day's
+    closing state forward over a small per-person window of days, and each
+    day's own rows are scanned in a (person, day) window starting from that
+    carried state.
+    """
     cut = as_of_ts(as_of)
     adult, peds = _is(codes.who_adult_question), _is(codes.who_peds_question)
     count, pct = _is(codes.cd4_count), _is(codes.cd4_percent)
@@ -64,21 +72,28 @@ def clinical_snapshots(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFr
                       codes.dna_pcr])
            .dropDuplicates(["person_id", "obs_id"]))
     obs = obs.select(
-        "person_id", "obs_id", "obs_datetime",
+        "person_id", "obs_id", "obs_datetime", F.to_date("obs_datetime").alias("day"),
         F.when(adult, _stage_number(F.col("value_coded"), codes.who_adult_answers)).alias("a"),
         F.when(peds, _stage_number(F.col("value_coded"), codes.who_peds_answers)).alias("p"),
         F.when(count, F.col("value_numeric")).alias("c"),
         F.when(pct, F.col("value_numeric")).alias("pc"),
         F.when(pcr, F.lit(True)).alias("r"))
-    w = (Window.partitionBy("person_id").orderBy("obs_datetime", "obs_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return obs.select(
+    kinds = ["a", "p", "c", "pc"]
+    key = F.struct("obs_datetime", "obs_id")
+    days = obs.groupBy("person_id", "day").agg(
+        *[F.max_by(F.col(k), F.when(F.col(k).isNotNull(), key)).alias(k) for k in kinds], F.max("r").alias("r"))
+    earlier = Window.partitionBy("person_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("person_id", "day", *[F.last(k, ignorenulls=True).over(earlier).alias(f"_in_{k}")
+                                                for k in kinds], F.max("r").over(earlier).alias("_in_r"))
+    within = (Window.partitionBy("person_id", "day").orderBy("obs_datetime", "obs_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    df = obs.join(carried, ["person_id", "day"])
+    state = {k: F.coalesce(F.last(k, ignorenulls=True).over(within), F.col(f"_in_{k}")) for k in kinds}
+    return df.select(
         "person_id", "obs_id", "obs_datetime",
-        F.last("a", ignorenulls=True).over(w).cast("int").alias("adult_stage"),
-        F.last("p", ignorenulls=True).over(w).cast("int").alias("peds_stage"),
-        F.last("c", ignorenulls=True).over(w).alias("cd4_count"),
-        F.last("pc", ignorenulls=True).over(w).alias("cd4_percent"),
-        F.max("r").over(w).alias("pcr_positive"))
+        state["a"].cast("int").alias("adult_stage"), state["p"].cast("int").alias("peds_stage"),
+        state["c"].alias("cd4_count"), state["pc"].alias("cd4_percent"),
+        F.when(F.coalesce(F.max("r").over(within), F.col("_in_r")), F.lit(True)).alias("pcr_positive"))
 
 
 ELIGIBILITY_CLINICAL_ONLY = "Clinical Only"
@@ -178,9 +193,10 @@ def anchored_obs_series(t: Tables, art_start: DataFrame, concepts) -> DataFrame:
     """Each anchored patient's obs of ``concepts`` at any date, numbered by time, with the anchor."""
     obs = obs_where(t, concepts=concepts).select("person_id", "obs_id", "obs_datetime", "value_numeric")
     df = anchors_of(art_start).join(obs, "person_id").dropDuplicates(["person_id", "obs_id"])
-    w = Window.partitionBy("person_id").orderBy("obs_datetime", "obs_id")
+    df = number_rows_split(df, ["person_id"], [("_day", F.to_date("obs_datetime"), F.col("_day").asc())],
+                           [F.col("obs_datetime"), F.col("obs_id")], "seq")
     return df.select(F.col("person_id").alias("patient_id"), F.col("anchor").alias("anchor_date"), "obs_id",
-                     "obs_datetime", "value_numeric", F.row_number().over(w).alias("seq"))
+                     "obs_datetime", "value_numeric", "seq")
 
 
 def milestone_values(t: Tables, art_start: DataFrame, concepts, month, codes: Codes = DEFAULT_CODES) -> DataFrame:
