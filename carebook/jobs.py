@@ -98,8 +98,10 @@ def care_enrollment(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- cohorts
 
 def _enrolled(spark, source):
+    """The tables and their enrollment, computed once: most jobs read enrollment several times."""
+    from carebook.session import materialize
     t = load_tables(spark, source)
-    return t, enrollment.care_enrollment(t)
+    return t, materialize(enrollment.care_enrollment(t))
 
 
 def pre_art_cohort(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -474,7 +476,7 @@ def export_identifier_rows(spark: SparkSession, source: str, identifier_type: in
     if existing is not None:
         appended = appended.join(existing.select("patient_id", "identifier"), ["patient_id", "identifier"],
                                  "left_anti")
-    return appended
+    return appended.select(*rows.columns)
 
 
 def _read_store(spark: SparkSession, store: str):

@@ -423,8 +423,9 @@ def shared_tables(t: Tables) -> Tables:
     from carebook.session import materialize
     obs = (t.obs.filter(F.col("concept_id").isin(list(REGISTER_CONCEPTS))
                         | (F.col("value_coded") == TB_TREATMENT_ANSWER))
-           .dropDuplicates(["person_id", "obs_id"]))
-    return t.replace(obs=materialize(obs), encounter=materialize(t.encounter))
+           .repartition("person_id").dropDuplicates(["person_id", "obs_id"]))
+    # both keep their hash partitioning by person, so per-person aggregates on them need no shuffle
+    return t.replace(obs=materialize(obs), encounter=materialize(t.encounter.repartition("patient_id")))
 
 
 def register_context(t: Tables, as_of, cohort_fn, codes: Codes = DEFAULT_CODES,
@@ -434,8 +435,8 @@ def register_context(t: Tables, as_of, cohort_fn, codes: Codes = DEFAULT_CODES,
         t = shared_tables(t)
     enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     sites = facility_sites(t)
-    return RegisterContext(t=t, enrollment=enr, cohort=cohort_fn(t, enr, as_of, codes, sites), as_of=as_of,
-                           codes=codes, sites=sites)
+    cohort = materialize(cohort_fn(t, enr, as_of, codes, sites))
+    return RegisterContext(t=t, enrollment=enr, cohort=cohort, as_of=as_of, codes=codes, sites=sites)
 
 
 def pre_art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,

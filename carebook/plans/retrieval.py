@@ -149,8 +149,6 @@ def register_details(register: DataFrame, keys: DataFrame, key: str) -> DataFram
         dtype = dict(register.dtypes)[c]
         if dtype.startswith("timestamp"):
             return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-        if dtype == "double":
-            return F.regexp_replace(F.format_string("%s", F.col(c).cast("decimal(38,18)")), r"\.?0+$", "")
         return F.col(c).cast("string")
     return chosen.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), text(c).alias("value"))
                                                   for c in cols])).alias("_kv")).select(key, "_kv.column", "_kv.value")
