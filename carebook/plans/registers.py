@@ -250,19 +250,21 @@ def _age_now(ctx):
 
 def _baselines(ctx):
     start = serials.art_start_date(ctx.enrollment, ctx.as_of)
-    b = temporal.art_start_baselines(ctx.t, start, ctx.as_of, ctx.codes)
+    c = ctx.codes
     units = broadcast_if_small(ctx.t.concept.select("concept_id", "units", "is_numeric"))
-    u = {k: units.select(F.col("concept_id").alias(f"{k}_cid"), F.col("units").alias(f"{k}_units"),
-                         F.col("is_numeric").alias(f"{k}_num")) for k in ("cd4", "h", "w")}
-    b = (b.join(u["cd4"], F.col("cd4_concept_id") == F.col("cd4_cid"), "left")
-         .withColumn("_h", F.lit(ctx.codes.height)).join(u["h"], F.col("_h") == F.col("h_cid"), "left")
-         .withColumn("_w", F.lit(ctx.codes.weight)).join(u["w"], F.col("_w") == F.col("w_cid"), "left"))
-    return b.select(
-        F.col("patient_id").alias("person_id"),
-        render.who_stage_cell(F.col("who_stage_answer"), None, ctx.codes).alias("who_base"),
-        render.measurement_cell(F.col("cd4_value"), F.col("cd4_units"), F.col("cd4_num")).alias("cd4_base"),
-        render.measurement_cell(F.col("height"), F.col("h_units"), F.col("h_num")).alias("height_base"),
-        render.measurement_cell(F.col("weight"), F.col("w_units"), F.col("w_num")).alias("weight_base"))
+
+    def winner(concepts, age_limit, name):
+        b = temporal.baseline_obs(ctx.t, start, concepts, ctx.as_of, age_limit, c).join(units, "concept_id", "left")
+        return b.select(F.col("patient_id").alias("person_id"),
+                        render.measurement_cell(F.col("value_numeric"), F.col("units"), F.col("is_numeric"))
+                        .alias(name))
+
+    who = temporal.baseline_obs(ctx.t, start, [c.who_adult_question, c.who_peds_question], ctx.as_of, codes=c)
+    who = who.select(F.col("patient_id").alias("person_id"),
+                     render.who_stage_cell(F.col("value_coded"), None, c).alias("who_base"))
+    return (who.join(winner([c.cd4_count, c.cd4_percent], None, "cd4_base"), "person_id")
+            .join(winner([c.height], 12, "height_base"), "person_id")
+            .join(winner([c.weight], 12, "weight_base"), "person_id"))
 
 
 def _ctx_inh(ctx):

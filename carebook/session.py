@@ -47,4 +47,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession) is None:
         return df.persist()
-    return df.checkpoint(eager=True)
+    # persisted first, so writing the checkpoint does not compute the plan a second time
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
