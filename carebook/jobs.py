@@ -390,8 +390,8 @@ def art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def register_series(spark: SparkSession, source: str, start=dt.date(2011, 7, 1), end=DEFAULT_AS_OF,
-                    every_months: int = 3) -> DataFrame:
-    """The ART register for each facility and each quarter-end date from ``start`` to ``end``, in one run."""
+                    every_months: int = 6) -> DataFrame:
+    """The ART register for each facility and each date every ``every_months`` from ``start`` to ``end``, in one run."""
     from carebook.plans import registers
     dates, d = [], start
     while d <= end:

@@ -448,9 +448,19 @@ def pre_art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment:
 
 
 def art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,
-                 shared: bool = True) -> DataFrame:
-    """The ART register (36 columns) for every facility as of a date."""
-    return build_register(register_context(t, as_of, cohorts.art_cohort, codes, enrollment, shared), ART)
+                 shared: bool = True, sources: dict | None = None) -> DataFrame:
+    """The ART register (36 columns) for every facility as of a date.
+
+    ``sources`` may hold already computed column sources by name (for
+    example date-independent ones shared by a series of dates).
+    """
+    ctx = register_context(t, as_of, cohorts.art_cohort, codes, enrollment, shared)
+    ctx._cache.update(sources or {})
+    return build_register(ctx, ART)
+
+
+# ART register sources that do not depend on the evaluation date.
+ART_DATE_FREE_SOURCES = ("ids", "demo", "address", "attrs", "ctx_inh", "tb_starts")
 
 
 def register_series(t: Tables, spec_fn: Callable, dates: Sequence[dt.date], codes: Codes = DEFAULT_CODES,
@@ -463,8 +473,12 @@ def register_series(t: Tables, spec_fn: Callable, dates: Sequence[dt.date], code
     from carebook.session import materialize
     t = shared_tables(t)
     enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
+    extra = {}
+    if spec_fn is art_register:
+        probe = RegisterContext(t=t, enrollment=enr, cohort=None, as_of=None, codes=codes)
+        extra = {"sources": {n: materialize(ART_SOURCES[n](probe)) for n in ART_DATE_FREE_SOURCES}}
     out = None
     for d in dates:
-        part = spec_fn(t, d, codes, enr, shared=False).withColumn("as_of", F.lit(d))
+        part = spec_fn(t, d, codes, enr, shared=False, **extra).withColumn("as_of", F.lit(d))
         out = part if out is None else out.unionByName(part)
     return out
