@@ -116,6 +116,40 @@ class Codes:
     tb_start_date_question: int = 1113
     tb_stop_date_question: int = 2041
     tb_treatment_started: tuple = (1268, 1256)
+    # medication start and stop events: (question, answer or None for any answer)
+    ctx_starts: tuple = ((1263, None), (1193, 916), (1109, 916))
+    ctx_stops: tuple = ((1262, None), (1925, None), (1261, 1260))
+    fluconazole_starts: tuple = ((1277, 1256), (1278, 747))
+    fluconazole_stops: tuple = ((1277, 1260),)
+    # TB screening status lines, first match wins (see plans.retrieval.tb_status)
+    tb_on_treatment_answer: int = 1260
+    tb_screening_question: int = 307
+    tb_symptom_question: int = 7178
+    tb_not_done_answer: int = 1118
+    tb_no_signs_answer: int = 1115
+    tb_suspect_question: int = 5959
+    tb_suspect_answers: tuple = (1073, 1074, 1079)
+    tb_contact_question: int = 1069
+    tb_contact_answer: int = 6171
+    tb_prophylaxis_question: int = 1270
+    tb_treatment_question: int = 1268
+    tb_treatment_not_answer: int = 1107
+    # pregnancy evidence: (questions, answers); answers None = any answer
+    preg_status: tuple = (5272, 1065)
+    preg_probable: tuple = ((6042, 1790), (44, 46, 47))
+    preg_test: tuple = (45, 703)
+    preg_test_other: tuple = (1856, 1175)  # question, the answer that does not count
+    preg_visit_reason: tuple = ((1834, 1835), 1831)
+    preg_antenatal: tuple = (2055, 1065)
+    preg_arv: tuple = ((1181, 1148), (1251, 1776))
+    preg_arv_other: tuple = (1992, (1066, 67))  # question, the answers that do not count
+    preg_stated_edd: tuple = (1854, 5596)
+    preg_fundal_height: int = 1855
+    preg_gestation_weeks_or_months: int = 5992
+    preg_gestation_weeks: int = 1279
+    preg_lmp: int = 1836
+    gestation_months_max: int = 9
+    term_days: int = 280
     # pregnancy
     pregnancy_exclusion_form: int = 245
     pregnancy_window_weeks: int = 40

@@ -19,8 +19,14 @@ from carebook.sources.tables import Tables
 
 EVIDENCE_FLAGS = ["pregstatus", "probpreg", "testpreg", "reasnvispreg", "ancpreg", "arvpreg", "dangerpreg",
                   "fundpreg", "durpreg", "eddpreg"]
-PREGNANCY_CONCEPTS = [5272, 6042, 1790, 45, 1856, 1834, 1835, 2055, 1181, 1251, 1992, 1854, 5596, 1855,
-                      5992, 1279, 1836]
+
+
+def pregnancy_concepts(codes: Codes = DEFAULT_CODES) -> list[int]:
+    c = codes
+    qs = {c.preg_status[0], *c.preg_probable[0], c.preg_test[0], c.preg_test_other[0], *c.preg_visit_reason[0],
+          c.preg_antenatal[0], *[q for q, _ in c.preg_arv], c.preg_arv_other[0], *c.preg_stated_edd,
+          c.preg_fundal_height, c.preg_gestation_weeks_or_months, c.preg_gestation_weeks, c.preg_lmp}
+    return sorted(qs)
 
 
 def _is(q, a=None) -> Column:
@@ -28,11 +34,11 @@ def _is(q, a=None) -> Column:
     return c if a is None else c & F.col("value_coded").isin(list(a) if isinstance(a, (list, tuple)) else [a])
 
 
-def pregnancy_obs(t: Tables) -> DataFrame:
+def pregnancy_obs(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Pregnancy obs of live encounters, with the visit day and whether the person is live."""
     enc = live(t.encounter).select("encounter_id", "form_id", "encounter_datetime")
     people = live_people(t).withColumn("_live_person", F.lit(True))
-    return (obs_where(t, concepts=PREGNANCY_CONCEPTS).join(enc, "encounter_id")
+    return (obs_where(t, concepts=pregnancy_concepts(codes)).join(enc, "encounter_id")
             .join(people, "person_id", "left")
             .withColumn("_live_person", F.coalesce("_live_person", F.lit(False)))
             .withColumn("pregnancy_date", day_start(F.col("encounter_datetime"))))
@@ -41,23 +47,29 @@ def pregnancy_obs(t: Tables) -> DataFrame:
 def _evidence_conditions(codes: Codes) -> dict[str, Column]:
     v = F.col("value_coded")
     person = F.col("_live_person")
+    c = codes
+    test_q, test_not = c.preg_test_other
+    arv_q, arv_not = c.preg_arv_other
+    arv_pairs = F.lit(False)
+    for q, a in c.preg_arv:
+        arv_pairs = arv_pairs | _is(q, a)
     return {
-        "pregstatus": person & _is(5272, codes.yes) & (F.col("form_id") != codes.pregnancy_exclusion_form),
-        "probpreg": person & _is((6042, 1790), (44, 46, 47)),
-        "testpreg": person & (_is(45, 703) | (_is(1856) & (v != 1175))),
-        "reasnvispreg": person & _is((1834, 1835), 1831),
-        "ancpreg": person & _is(2055, codes.yes),
-        "arvpreg": person & (_is(1181, 1148) | _is(1251, 1776) | (_is(1992) & ~v.isin(codes.no, 67))),
+        "pregstatus": person & _is(*c.preg_status) & (F.col("form_id") != c.pregnancy_exclusion_form),
+        "probpreg": person & _is(*c.preg_probable),
+        "testpreg": person & (_is(*c.preg_test) | (_is(test_q) & (v != test_not))),
+        "reasnvispreg": person & _is(*c.preg_visit_reason),
+        "ancpreg": person & _is(*c.preg_antenatal),
+        "arvpreg": person & (arv_pairs | (_is(arv_q) & ~v.isin(*arv_not))),
         "dangerpreg": F.lit(False),
-        "fundpreg": _is(1855),
-        "durpreg": _is((5992, 1279)),
-        "eddpreg": person & _is((1854, 5596)) & F.col("value_datetime").isNotNull(),
+        "fundpreg": _is(c.preg_fundal_height),
+        "durpreg": _is((c.preg_gestation_weeks_or_months, c.preg_gestation_weeks)),
+        "eddpreg": person & _is(c.preg_stated_edd) & F.col("value_datetime").isNotNull(),
     }
 
 
 def pregnancy_evidence(t: Tables, codes: Codes = DEFAULT_CODES, obs: DataFrame | None = None) -> DataFrame:
     """Per (person, visit day) with any evidence: ten 0/1 pregnancy flags."""
-    obs = obs if obs is not None else pregnancy_obs(t)
+    obs = obs if obs is not None else pregnancy_obs(t, codes)
     conds = _evidence_conditions(codes)
     per = obs.groupBy("person_id", "pregnancy_date").agg(
         *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in conds.items()])
@@ -71,19 +83,22 @@ def _estimate_rules(codes: Codes) -> dict[str, list[tuple[Column, Column]]]:
     ts = F.col("obs_datetime")
     vd = F.col("value_datetime")
     person = F.col("_live_person")
+    c = codes
+    term = c.term_days
+    months_or_weeks = c.preg_gestation_weeks_or_months
     return {
-        "edd_fh": [(_is(1855), add_days_rounded(ts, 280 - 7 * v))],
-        "edd_wkmn": [(_is(5992) & (v <= 9), add_days_rounded(ts, 280 - 30 * v)),
-                     (_is(5992) & (v > 9), add_days_rounded(ts, 280 - 7 * v)),
-                     (_is(1279), add_days_rounded(ts, 280 - 7 * v))],
-        "edd_lmp": [(person & _is(1836) & vd.isNotNull(), F.timestamp_add("DAY", F.lit(codes.lmp_to_edd_days), vd))],
-        "edd_edc": [(person & _is((1854, 5596)) & vd.isNotNull(), vd)],
+        "edd_fh": [(_is(c.preg_fundal_height), add_days_rounded(ts, term - 7 * v))],
+        "edd_wkmn": [(_is(months_or_weeks) & (v <= c.gestation_months_max), add_days_rounded(ts, term - 30 * v)),
+                     (_is(months_or_weeks) & (v > c.gestation_months_max), add_days_rounded(ts, term - 7 * v)),
+                     (_is(c.preg_gestation_weeks), add_days_rounded(ts, term - 7 * v))],
+        "edd_lmp": [(person & _is(c.preg_lmp) & vd.isNotNull(), F.timestamp_add("DAY", F.lit(c.lmp_to_edd_days), vd))],
+        "edd_edc": [(person & _is(c.preg_stated_edd) & vd.isNotNull(), vd)],
     }
 
 
 def pregnancy_due_date_estimates(t: Tables, codes: Codes = DEFAULT_CODES, obs: DataFrame | None = None) -> DataFrame:
     """Per (person, visit day) where a rule matched: delivery-date estimates by four methods."""
-    obs = obs if obs is not None else pregnancy_obs(t)
+    obs = obs if obs is not None else pregnancy_obs(t, codes)
     rules = _estimate_rules(codes)
     aggs, any_rule = [], F.lit(False)
     for name, col_rules in rules.items():
@@ -145,7 +160,7 @@ def number_episodes(rows: DataFrame, codes: Codes = DEFAULT_CODES) -> DataFrame:
 
 def pregnancy_episodes(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """The pregnancy table: per (person, visit day) due date, source, flags and episode number."""
-    obs = pregnancy_obs(t)
+    obs = pregnancy_obs(t, codes)
     evidence = pregnancy_evidence(t, codes, obs)
     estimates = pregnancy_due_date_estimates(t, codes, obs)
     due = pregnancy_due_date(estimates, codes)

@@ -121,21 +121,25 @@ TB_STATUS_NO_SIGNS = "1-No Signs and symptoms"
 TB_STATUS_SUSPECT = "2-TB Suspect"
 
 
-def tb_status(concept: Column, answer: Column) -> Column:
+def tb_status(concept: Column, answer: Column, codes: Codes = DEFAULT_CODES) -> Column:
     """The screening status of one coded TB obs; the first matching line wins, null when none."""
-    q, a = concept, answer
-    return (F.when(a == 1260, TB_STATUS_ON_TREATMENT)
-            .when((q == 307) & (a == 1118), TB_STATUS_NOT_DONE)
-            .when(((q == 7178) & (a == 1115)) | ((q == 307) & (a == 664)), TB_STATUS_NO_SIGNS)
-            .when(((q == 5959) & a.isin(1073, 1074, 1079)) | ((q == 1069) & (a == 6171)) | q.isin(307, 7178),
+    q, a, c = concept, answer, codes
+    screening, symptoms = c.tb_screening_question, c.tb_symptom_question
+    return (F.when(a == c.tb_on_treatment_answer, TB_STATUS_ON_TREATMENT)
+            .when((q == screening) & (a == c.tb_not_done_answer), TB_STATUS_NOT_DONE)
+            .when(((q == symptoms) & (a == c.tb_no_signs_answer)) | ((q == screening) & (a == c.negative)),
+                  TB_STATUS_NO_SIGNS)
+            .when(((q == c.tb_suspect_question) & a.isin(*c.tb_suspect_answers))
+                  | ((q == c.tb_contact_question) & (a == c.tb_contact_answer)) | q.isin(screening, symptoms),
                   TB_STATUS_SUSPECT)
-            .when((q == 1270) | ((q == 1268) & (a != 1107)), TB_STATUS_ON_TREATMENT))
+            .when((q == c.tb_prophylaxis_question)
+                  | ((q == c.tb_treatment_question) & (a != c.tb_treatment_not_answer)), TB_STATUS_ON_TREATMENT))
 
 
-def tb_screening_obs(t: Tables) -> DataFrame:
+def tb_screening_obs(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """TB-related coded obs with one of four screening statuses (obs matching no rule are left out)."""
     obs = live(t.obs).filter(F.col("value_coded").isNotNull())
-    return (obs.withColumn("status", tb_status(F.col("concept_id"), F.col("value_coded")))
+    return (obs.withColumn("status", tb_status(F.col("concept_id"), F.col("value_coded"), codes))
             .filter(F.col("status").isNotNull())
             .dropDuplicates(["person_id", "obs_id"])
             .select("obs_id", "person_id", "obs_datetime", "concept_id", "status"))

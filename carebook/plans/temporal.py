@@ -21,15 +21,21 @@ def _is(q: int, a: int | None = None) -> Column:
     return c if a is None else c & (F.col("value_coded") == a)
 
 
-def medication_events(t: Tables) -> DataFrame:
+def _any_of(pairs) -> Column:
+    cond = F.lit(False)
+    for q, a in pairs:
+        cond = cond | (_is(q) & F.col("value_coded").isNotNull() if a is None else _is(q, a))
+    return cond
+
+
+def medication_events(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Start and stop events of cotrimoxazole, fluconazole and TB treatment, tagged in one obs scan."""
-    answered = F.col("value_coded").isNotNull()
-    ctx_start = ((_is(1263) & answered) | _is(1193, 916) | _is(1109, 916))
-    ctx_stop = ((_is(1262) & answered) | (_is(1925) & answered) | _is(1261, 1260))
-    flu_start = _is(1277, 1256) | _is(1278, 747)
-    flu_stop = _is(1277, 1260)
-    tb_start, tb_stop = _is(1113), _is(2041)
-    obs = obs_where(t, concepts=[1263, 1193, 1109, 1262, 1925, 1261, 1277, 1278, 1113, 2041])
+    ctx_start, ctx_stop = _any_of(codes.ctx_starts), _any_of(codes.ctx_stops)
+    flu_start, flu_stop = _any_of(codes.fluconazole_starts), _any_of(codes.fluconazole_stops)
+    tb_start, tb_stop = _is(codes.tb_start_date_question), _is(codes.tb_stop_date_question)
+    concepts = {q for q, _ in codes.ctx_starts + codes.ctx_stops + codes.fluconazole_starts + codes.fluconazole_stops}
+    concepts |= {codes.tb_start_date_question, codes.tb_stop_date_question}
+    obs = obs_where(t, concepts=sorted(concepts))
     tagged = obs.select(
         "person_id",
         F.when(ctx_start | ctx_stop, F.lit("CTX")).when(flu_start | flu_stop, F.lit("FLUCONAZOLE"))
@@ -40,9 +46,9 @@ def medication_events(t: Tables) -> DataFrame:
     return tagged.filter(F.col("drug").isNotNull() & F.col("time").isNotNull())
 
 
-def medication_intervals(t: Tables, as_of) -> DataFrame:
+def medication_intervals(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per (person, drug): start-stop intervals up to ``as_of`` (inclusive)."""
-    return pair_intervals(medication_events(t), ["person_id", "drug"], as_of=as_of_ts(as_of))
+    return pair_intervals(medication_events(t, codes), ["person_id", "drug"], as_of=as_of_ts(as_of))
 
 
 def _stage_number(answer: Column, answers) -> Column:
@@ -212,7 +218,7 @@ def milestone_values(t: Tables, art_start: DataFrame, concepts, month, codes: Co
 
 def milestone_tb_status(t: Tables, art_start: DataFrame, month, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per (patient, milestone): TB screening status of the TB obs nearest the milestone within 14 days."""
-    obs = tb_screening_obs(t).select("person_id", "obs_id", "obs_datetime", "status")
+    obs = tb_screening_obs(t, codes).select("person_id", "obs_id", "obs_datetime", "status")
     m = milestone_matches(anchors_of(art_start), obs, "person_id", "anchor", "obs_datetime", month,
                           codes.milestone_cycle_months, codes.milestone_half_window_days,
                           ["obs_id", "obs_datetime", "status"], ["obs_datetime", "obs_id"])
