@@ -271,9 +271,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents that have the smallest id of their group, unchanged."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents that have the smallest id of their group, unchanged; of rows that share an id, one stays."""
+    kept = written(near_duplicates(docs).filter("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("n")))
+    keep = lambda rows: docs.join(kept.filter(rows).select(F.col("doc_id").alias("kept_id")),
+                                  F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return keep("n = 1").union(keep("n > 1").dropDuplicates(["doc_id"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ its successors until one is compatible; if none is, a new window is opened.
 
 Shards are drawn by a hash of the document, so a source or a cluster with a
 third of all rows spreads evenly, and one shard is about ``PIECES_PER_SHARD``
-short rows without text, whatever the size of the table.
+rows, whatever the size of the table.
 
 An empty or null text yields one row with length 0 and no window. Rows that
 repeat are packed as often as they occur. Columns other than the named ones are
@@ -27,8 +27,8 @@ from carebook.llm.shared import read
 
 WINDOW_CHARS = 8192
 PER_SOURCE = 2
-PIECES_PER_SHARD = 20_000
-PACKED = ("doc_id long, piece int, start long, n_chars long, window_id long, window_offset long")
+PIECES_PER_SHARD = 10_000
+PACKED = "doc_id long, piece int, start long, n_chars long, window_id long, window_offset long"
 
 
 class BestFit:
@@ -92,24 +92,30 @@ def pack_shard(pieces: pd.DataFrame, capacity: int, per_source: int) -> pd.DataF
     windows = pd.DataFrame(placed, index=pieces.index, columns=["window_id", "window_offset"])
     windows["window_id"] += pieces["shard"] * 2**32
     pieces[windows.columns] = windows.astype("Int64").mask(pieces["n_chars"] == 0)
-    return pieces[["doc_id", "piece", "start", "n_chars", "window_id", "window_offset"]]
+    return pieces.drop(columns=["shard", "source", "cluster"])
 
 
-def pack_documents(docs: DataFrame, capacity: int = WINDOW_CHARS, per_source: int = PER_SOURCE) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = WINDOW_CHARS, per_source: int = PER_SOURCE,
+                   with_text: bool = False) -> DataFrame:
     """One row per piece of text: where it starts in its document, and its window and offset there.
 
-    ``capacity`` is in code points. Equal texts form a duplicate cluster.
+    ``capacity`` is in code points. Equal texts form a duplicate cluster. ``with_text`` adds the piece's text.
     """
     length = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", length.alias("length"), F.xxhash64("text").alias("cluster"))
+    text = [F.coalesce("text", F.lit("")).alias("text")] if with_text else []
+    rows = docs.select("doc_id", "source", length.alias("length"), F.xxhash64("text").alias("cluster"), *text)
     last = F.floor((F.col("length") - 1) / capacity)
     pieces = (rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)).cast("int"))))
               .withColumn("start", F.col("piece") * F.lit(capacity).cast("long"))
               .withColumn("n_chars", F.least(F.lit(capacity), F.col("length") - F.col("start"))))
-    shards = max(1, -(-docs.count() // PIECES_PER_SHARD))
+    if with_text:
+        pieces = pieces.withColumn("text", F.substring("text", F.col("start").cast("int") + 1, F.lit(capacity)))
+    n_pieces = docs.agg(F.sum(F.floor(F.coalesce(F.length("text"), F.lit(0)) / capacity) + 1)).first()[0] or 0
+    shards = max(1, -(-n_pieces // PIECES_PER_SHARD))
     return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", F.lit("shard")), F.lit(shards)))
             .drop("length").groupBy("shard")
-            .applyInPandas(lambda pdf: pack_shard(pdf, capacity, per_source), PACKED))
+            .applyInPandas(lambda pdf: pack_shard(pdf, capacity, per_source),
+                           PACKED + ", text string" * with_text))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
