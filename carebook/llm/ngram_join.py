@@ -11,11 +11,12 @@ shingles therefore gives one signature. Small sets are dealt several times and
 sets of over 500 shingles sign 48 parts only; the chance that a pair at exactly
 80 % shares no signature stays below one in a million, and falls fast above it.
 
-Documents with equal sets are one node from the start. Small buckets of a
-signature give all their pairs. A large bucket gives pairs with its first node and
-between neighbours; what those leave apart is compared in a second pass over
-nodes of different groups only, so groups of thousands of near copies never
-give all their pairs, and no link between groups is lost.
+Documents with equal sets are one node from the start. Each node is first compared
+with one other that shares a signature, which joins most groups of near copies.
+Nodes that share signatures but are still in different groups are then compared
+by their rarest shingles: two linked sets always share one of these, while edits
+that only one copy has lead nowhere. So large groups never give all their pairs,
+and no link between groups is lost.
 
 Letters A-Z are lower-cased; words are runs of characters other than space and
 tab to carriage return. A text of one to four words has one shingle, itself. Null and empty
@@ -41,7 +42,7 @@ from carebook.llm.shared import read, written
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 SIGNED_PARTS = 48
-ALL_PAIRS_UP_TO = 8
+COUNTERS = 1 << 20
 SEEN_NODES = 500_000
 # largest set size of a level: (times dealt, parts, subparts in each)
 SMALL_LEVELS = {8: (6, 1, 3), 16: (4, 1, 5), 32: (3, 2, 5), 64: (2, 3, 6), 128: (2, 10, 4)}
@@ -122,67 +123,34 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"signature": np.concatenate(found), "node": np.repeat(np.array(nodes, np.int64), [len(f) for f in found])})
 
 
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of nodes in a bucket; for large buckets also their members, as (node, null, signature).
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of signatures that several nodes have, each with the signature's smallest node (``first``).
 
-    Rows arrive sorted by signature and node. A bucket that runs on into the next batch is carried
-    over with what the pairs of its later nodes need: the first node, the previous one and the count.
+    Rows arrive sorted by signature and node. The last row of a batch waits for the next one.
     """
-    out_type = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("signature", pa.int64())])
-
-    def rows(a, b, s=None):
-        return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                                pa.nulls(len(a), pa.int64()) if s is None else pa.array(s, pa.int64())], schema=out_type)
-
-    held_s, held_n = np.empty(0, np.int64), np.empty(0, np.int64)   # the last bucket's first nodes, as far as needed
-    large = None   # of a bucket known to be large: signature, first node, previous node
-    for batch in _with_end(batches):
-        if batch is None:
-            s, n, closed = held_s, held_n, True
-        else:
-            s = np.concatenate((held_s, batch.column(0).to_numpy()))
-            n = np.concatenate((held_n, batch.column(1).to_numpy()))
-            closed = False
-        if not len(s):
+    def rows(s, n, first):
+        return pa.record_batch([pa.array(s), pa.array(n), pa.array(first)], names=["signature", "node", "first"])
+
+    none = np.empty(0, np.int64)
+    last_s, last_n, first = none, none, none   # of the last row; ``first`` is empty until that row has been given out
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        fresh = np.concatenate(([True], (s[1:] != s[:-1]) | (n[1:] != n[:-1])))
-        s, n = s[fresh], n[fresh]
-        if large is not None:
-            more = int(np.searchsorted(s, large[0], side="right"))
-            members = n[:more][n[:more] > large[2]]
-            if len(members):
-                yield rows(np.full(len(members), large[1]), members)
-                yield rows(np.concatenate(([large[2]], members[:-1])), members)
-                yield rows(members, [None] * len(members), np.full(len(members), large[0]))
-                large = (large[0], large[1], int(members[-1]))
-            s, n = s[more:], n[more:]
-            if not len(s):
-                held_s, held_n = s, n
-                continue
-            large = None
-        starts = np.flatnonzero(np.concatenate(([True], s[1:] != s[:-1])))
-        sizes = np.diff(np.concatenate((starts, [len(s)])))
-        if not closed and sizes[-1] <= ALL_PAIRS_UP_TO:
-            held_s, held_n = s[starts[-1]:], n[starts[-1]:]
-            starts, sizes = starts[:-1], sizes[:-1]
-        else:
-            held_s, held_n = s[:0], n[:0]
-        for size in range(2, ALL_PAIRS_UP_TO + 1):
-            at = starts[sizes == size]
-            for i, j in combinations(range(size), 2) if len(at) else ():
-                yield rows(n[at + i], n[at + j])
-        for start, size in zip(starts[sizes > ALL_PAIRS_UP_TO], sizes[sizes > ALL_PAIRS_UP_TO]):
-            members = n[start:start + size]
-            yield rows(np.full(size - 1, members[0]), members[1:])
-            yield rows(members[1:-1], members[2:])
-            yield rows(members, [None] * size, np.full(size, s[start]))
-            if start + size == len(s) and not closed:
-                large = (int(s[start]), int(members[0]), int(members[-1]))
-
-
-def _with_end(batches):
-    yield from batches
-    yield None
+        s = np.concatenate((last_s, batch.column(0).to_numpy()))
+        n = np.concatenate((last_n, batch.column(1).to_numpy()))
+        begins = np.concatenate(([True], s[1:] != s[:-1]))
+        start = np.flatnonzero(begins)
+        own = n[start][np.cumsum(begins) - 1]
+        if len(first):
+            own[:start[1] if len(start) > 1 else len(s)] = first[0]
+        fresh = np.concatenate(([not len(first)], begins[1:] | (n[1:] != n[:-1])))   # repeats give nothing new
+        alone = begins & np.concatenate((begins[1:], [True]))
+        alone[0] &= not len(first)
+        out = fresh & ~alone
+        if out.any():
+            yield rows(s[out], n[out], own[out])
+        last_s, last_n = s[-1:], n[-1:]
+        first = none if alone[-1] else own[-1:]
 
 
 @F.pandas_udf(T.BooleanType())
@@ -203,17 +171,55 @@ def shingle_bytes(text: pd.Series) -> pd.Series:
     return pd.Series([shingles(t).tobytes() for t in text], dtype=object)
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose sets really overlap enough. Sets are made for the nodes in question only."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def sets_of(asked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingles of the asked nodes, from one document each."""
     wanted = nodes.join(asked, "node").select("node", "doc_id")
-    sets = written(docs.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
+    return written(docs.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
                    .select("node", shingle_bytes("text").alias("hashes")))
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets really overlap enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("hashes").alias(f"{name}_hashes"))
     return written(pairs.join(side("a"), "a").join(side("b"), "b")
                    .filter(linked("a_hashes", "b_hashes")).select("a", "b"))
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """Per node its rarest shingles, so many that two linked nodes share at least one of them.
+
+    Rarity comes from ``COUNTERS`` shared counters over all the sets. Any fixed order gives the same
+    links; a rare-first order gives few pairs.
+    """
+    def count(batches):
+        totals = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for data in batch["hashes"]:
+                np.add.at(totals, (np.frombuffer(data, np.uint64) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(totals)
+        yield pd.DataFrame({"counter": used, "n": totals[used]})
+
+    found = sets.select("hashes").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(COUNTERS, np.int32)
+    totals[found["counter"]] = np.minimum(found["n"], 2**31 - 1)
+    shared = sets.sparkSession.sparkContext.broadcast(totals)
+
+    def pick(batches):
+        for batch in batches:
+            nodes, roots, picked = [], [], []
+            for node, root, data in zip(batch["node"], batch["root"], batch["hashes"]):
+                hashes = np.frombuffer(data, np.uint64)
+                n = len(hashes) - -(-LINK_PERCENT * len(hashes) // 100) + 1
+                order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
+                picked.append(hashes[order[:n]].astype(np.int64))
+                nodes.append(np.full(n, node))
+                roots.append(np.full(n, root))
+            if picked:
+                yield pd.DataFrame({"shingle": np.concatenate(picked), "node": np.concatenate(nodes), "root": np.concatenate(roots)})
+
+    return sets.mapInPandas(pick, "shingle long, node long, root long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that links lead to.
 
@@ -246,21 +252,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     base = written(docs.mapInPandas(_sets, "doc_id long, n_shingles long, node long"))
     nodes = base.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     signed = docs.select("text").mapInPandas(_signed, "signature long, node long")
-    found = written(signed.repartition("signature").sortWithinPartitions("signature", "node")
-                    .mapInArrow(_bucket_pairs, "a long, b long, signature long"))
-    pairs = written(found.filter("b is not null").select("a", "b").distinct())
-    links = verified(pairs, nodes, docs)
+    shared = written(signed.repartition("signature").sortWithinPartitions("signature", "node")
+                     .mapInArrow(_shared, "signature long, node long, first long"))
+
+    # first pass: each node against one other
+    pairs = written(shared.filter("first < node").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = verified(pairs, sets_of(asked, nodes, docs))
     roots = components(links)
 
-    members = (found.filter("b is null").select("signature", F.col("a").alias("node")).join(roots, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    apart = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_members = written(members.join(apart.select("signature"), "signature"))
-    left, right = (open_members.select("signature", F.col("node").alias(n), F.col("root").alias(f"{n}_root")) for n in "ab")
-    across = (left.join(right, "signature").filter("a_root != b_root and a < b").select("a", "b").distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
-    more = verified(written(across), nodes, docs)
-    roots = components(links.union(more))
+    # second pass: nodes of different groups that still share signatures
+    members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    apart = written(members.join(mixed, "signature").select("node", "root").distinct())
+    sets = written(sets_of(apart.select("node"), nodes, docs).join(apart, "node"))
+    rare = written(rare_shingles(sets))
+    left, right = (rare.select("shingle", F.col("node").alias(n), F.col("root").alias(f"{n}_root")) for n in "ab")
+    across = written(left.join(right, "shingle").filter("a < b and a_root != b_root").select("a", "b").distinct())
+    roots = components(links.union(verified(across, sets)))
 
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
