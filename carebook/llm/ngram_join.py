@@ -42,7 +42,7 @@ from carebook.llm.shared import read, written
 SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 SIGNED_PARTS = 48
-COUNTERS = 1 << 20
+COUNTERS = 1 << 17
 SEEN_NODES = 500_000
 # largest set size of a level: (times dealt, parts, subparts in each)
 SMALL_LEVELS = {8: (6, 1, 3), 16: (4, 1, 5), 32: (3, 2, 5), 64: (2, 3, 6), 128: (2, 10, 4)}
