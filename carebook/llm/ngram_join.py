@@ -12,7 +12,7 @@ sets of over 500 shingles sign 48 parts only; the chance that a pair at exactly
 80 % shares no signature stays below one in a million, and falls fast above it.
 
 Documents with equal sets are one node from the start. Each node is first compared
-with one other that shares a signature, which joins most groups of near copies.
+with the smallest nodes of its signatures, which joins most groups of near copies.
 Nodes that share signatures but are still in different groups are then compared
 by their rarest shingles: two linked sets always share one of these, while edits
 that only one copy has lead nowhere. So large groups never give all their pairs,
@@ -43,6 +43,7 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 80
 SIGNED_PARTS = 48
 COUNTERS = 1 << 17
+FIRST_PASS_SHARED = 6   # pairs that share fewer wait for the second pass
 SEEN_NODES = 500_000
 # largest set size of a level: (times dealt, parts, subparts in each)
 SMALL_LEVELS = {8: (6, 1, 3), 16: (4, 1, 5), 32: (3, 2, 5), 64: (2, 3, 6), 128: (2, 10, 4)}
@@ -188,7 +189,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def rare_shingles(sets: DataFrame) -> DataFrame:
     """Per node its rarest shingles, so many that two linked nodes share at least one of them.
 
-    Rarity comes from ``COUNTERS`` shared counters over all the sets. Any fixed order gives the same
+    ``left`` counts the shingles from this one on, in that order. Rarity comes from ``COUNTERS`` shared counters over all the sets. Any fixed order gives the same
     links; a rare-first order gives few pairs.
     """
     def count(batches):
@@ -206,7 +207,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
 
     def pick(batches):
         for batch in batches:
-            nodes, roots, picked = [], [], []
+            nodes, roots, left, picked, sizes = [], [], [], [], []
             for node, root, data in zip(batch["node"], batch["root"], batch["hashes"]):
                 hashes = np.frombuffer(data, np.uint64)
                 n = len(hashes) - -(-LINK_PERCENT * len(hashes) // 100) + 1
@@ -214,10 +215,13 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
                 picked.append(hashes[order[:n]].astype(np.int64))
                 nodes.append(np.full(n, node))
                 roots.append(np.full(n, root))
+                left.append(np.arange(len(hashes), len(hashes) - n, -1))
+                sizes.append(np.full(n, len(hashes)))
             if picked:
-                yield pd.DataFrame({"shingle": np.concatenate(picked), "node": np.concatenate(nodes), "root": np.concatenate(roots)})
+                yield pd.DataFrame({name: np.concatenate(values) for name, values in
+                                    (("shingle", picked), ("node", nodes), ("root", roots), ("left", left), ("size", sizes))})
 
-    return sets.mapInPandas(pick, "shingle long, node long, root long")
+    return sets.mapInPandas(pick, "shingle long, node long, root long, left long, size long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -255,8 +259,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = written(signed.repartition("signature").sortWithinPartitions("signature", "node")
                      .mapInArrow(_shared, "signature long, node long, first long"))
 
-    # first pass: each node against one other
-    pairs = written(shared.filter("first < node").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")))
+    # first pass: each node against the first nodes with which it shares several signatures
+    pairs = written(shared.filter("first < node").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
+                    .agg(F.count("*").alias("n")).filter(F.col("n") >= FIRST_PASS_SHARED).select("a", "b"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     links = verified(pairs, sets_of(asked, nodes, docs))
     roots = components(links)
@@ -267,8 +272,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = written(members.join(mixed, "signature").select("node", "root").distinct())
     sets = written(sets_of(apart.select("node"), nodes, docs).join(apart, "node"))
     rare = written(rare_shingles(sets))
-    left, right = (rare.select("shingle", F.col("node").alias(n), F.col("root").alias(f"{n}_root")) for n in "ab")
-    across = written(left.join(right, "shingle").filter("a < b and a_root != b_root").select("a", "b").distinct())
+    left, right = (rare.select("shingle", *[F.col(c).alias(f"{n}_{c}") for c in ("node", "root", "left", "size")]) for n in "ab")
+    # two sets have at most ``left`` shingles in common from the first common one on; 80 % needs 4/9 of both sizes
+    across = written(left.join(right, (left.shingle == right.shingle) & (F.col("a_node") < F.col("b_node"))
+                               & (F.col("a_root") != F.col("b_root"))
+                               & (9 * F.least("a_left", "b_left") >= 4 * (F.col("a_size") + F.col("b_size"))))
+                     .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     roots = components(links.union(verified(across, sets)))
 
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
