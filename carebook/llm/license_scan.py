@@ -5,7 +5,7 @@ of every document is hashed and joined to the places where templates have that
 pair. A hit at document word ``i`` and template word ``j`` votes for the diagonal
 ``i - j``: an unbroken copy puts all its votes on one diagonal, and an inserted
 or missing word moves the rest to a neighbouring one. Neighbouring diagonals are
-merged, and spans with enough votes are verified against the words themselves.
+merged, and spans with enough votes count. A vote needs equal words, not only equal hashes.
 
 A phrase counts only where all its words stand consecutively. A notice of
 more than ``SHORT`` words counts from ``MIN_COVER`` of its word pairs, a shorter one only as a whole. Words are runs of digits, letters and
@@ -50,7 +50,7 @@ def template_positions(spark: SparkSession) -> DataFrame:
     for exact, templates in ((True, PHRASES), (False, NOTICES)):
         for text, label in templates.items():
             words = text.split()
-            rows += [F.struct(F.xxhash64(F.lit(a), F.lit(b)).alias("pair"), F.lit(text).alias("template"),
+            rows += [F.struct(F.xxhash64(F.lit(a), F.lit(b)).alias("pair"), F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(text).alias("template"),
                               F.lit(label).alias("label"), F.lit(exact).alias("exact"), F.lit(i).alias("at"),
                               F.lit(len(words) <= SHORT).alias("strict"),
                               F.lit(len(words)).alias("n"))
@@ -66,9 +66,11 @@ def voted_spans(rows: DataFrame) -> DataFrame:
     """Per document key, the spans that template word pairs vote for."""
     key, template = ["key_id", "key_text"], ["template", "label", "exact", "strict", "n"]
     pairs = F.transform(F.array(words_of(F.col("text"))), lambda w: F.zip_with(
-        w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.xxhash64(a, b)))[0]
-    hits = (rows.select(*key, F.posexplode(pairs).alias("place", "pair"))
-            .join(F.broadcast(template_positions(rows.sparkSession)), "pair")
+        w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))),
+        lambda a, b: F.struct(F.xxhash64(a, b).alias("pair"), a.alias("a"), b.alias("b"))))[0]
+    # the words behind equal hashes are compared too, so every vote is verified
+    hits = (rows.select(*key, F.posexplode(pairs).alias("place", "p")).select(*key, "place", "p.*")
+            .join(F.broadcast(template_positions(rows.sparkSession)), ["pair", "a", "b"])
             .withColumn("diagonal", F.col("place") - F.col("at")))
     diagonals = (hits.groupBy(*key, *template, "diagonal")
                  .agg(F.count_distinct("at").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")))
@@ -85,22 +87,13 @@ def voted_spans(rows: DataFrame) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Each row (as the struct ``doc``) with ``n_words`` and its verified ``spans`` in word positions."""
+    """Each row (as the struct ``doc``) with ``n_words`` and its ``spans`` in word positions."""
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-2**63)).alias("key_id"), F.xxhash64("text").alias("key_text"))
-    words = F.col("words")
-
-    def verified(s: Column) -> Column:
-        wanted = F.split(s["template"], " ")
-        found = F.slice(words, s["start"] + 1, s["end"] - s["start"])
-        return F.when(s["exact"], found == wanted).otherwise(
-            F.size(F.array_intersect(found, wanted)) >= MIN_COVER * F.size(F.array_distinct(wanted)))
-
     none = F.array().cast("array<struct<start:int,end:int,template:string,label:string,exact:boolean,cover:double>>")
-    return (rows.join(voted_spans(rows), ["key_id", "key_text"], "left")
-            .select("doc", "voted", words_of(F.col("text")).alias("words"))
-            .select("doc", F.size(words).cast("long").alias("n_words"),
-                    F.when(F.col("voted").isNull(), none).otherwise(F.filter("voted", verified)).alias("spans")))
+    return (rows.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long")).drop("text")
+            .join(voted_spans(rows), ["key_id", "key_text"], "left")
+            .select("doc", "n_words", F.coalesce("voted", none).alias("spans")))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
