@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from carebook.llm.shared import read
 
-MAX_TOXIC, MAX_CLEAN = 1500, 4500
+MAX_TOXIC, MAX_CLEAN = 1000, 2000
 STARTING_WORDS = ("idiot", "stupid", "moron", "trash", "loser", "clown", "pathetic", "disgusting", "scum", "worthless")
 STARTING_WEIGHTS = (-3.0, 4.0, 1.5, 0.5)   # constant, direct, misspelled, quoted
 REPORTING = frozenset("said says called calls wrote writes quote quoted reads term word".split())
@@ -191,30 +191,43 @@ def terms_of(word: str) -> list[tuple[str, bool]]:
     return [(word, False)] + [(word[:n], True) for n in STEM_LENGTHS if n < len(word)]
 
 
-def word_pairs(texts) -> set[tuple[str, str]]:
-    """Distinct neighbouring words: near copies of a text add next to nothing to them."""
-    found: set[tuple[str, str]] = set()
+def word_contexts(texts) -> Counter:
+    """Per word, before how many different words it stands: near copies of a text add next to nothing."""
+    seen, found = set(), Counter()
     for text in texts:
         words = WORD.findall((text or "").lower())
-        found.update(zip(words, words[1:] + [""]))
+        for pair in zip(words, words[1:] + [""]):
+            if (key := hash(pair)) not in seen:
+                seen.add(key)
+                found[pair[0]] += 1
+    return found
+
+
+def terms_count(contexts: Counter, wanted=None) -> Counter:
+    """Contexts summed over the words of each term."""
+    found = Counter()
+    for word, n in contexts.items():
+        for term in terms_of(word):
+            if wanted is None or term in wanted:
+                found[term] += n
     return found
 
 
 def learn_terms(toxic_texts, clean_texts) -> tuple[tuple[str, ...], tuple[str, ...]]:
     """Words and stems that mark toxic texts, besides the starting list."""
-    toxic, clean = word_pairs(toxic_texts), word_pairs(clean_texts)
+    toxic, clean = word_contexts(toxic_texts), word_contexts(clean_texts)
     if not toxic or not clean:
         return STARTING_WORDS, ()
-    support = Counter(t for w, _ in toxic for t in terms_of(w))
-    share = len(toxic) / (len(toxic) + len(clean))
+    support = terms_count(toxic)
+    share = toxic.total() / (toxic.total() + clean.total())
     # so many toxic contexts in a row that not even one of all terms would show them by chance
     least = math.ceil(math.log(10 * len(support)) / -math.log(share))
     support = {t: n for t, n in support.items() if n >= least}
-    against = Counter(t for w, _ in clean for t in terms_of(w) if t in support)
-    ratio = len(clean) / len(toxic)
+    against = terms_count(clean, support)
+    ratio = clean.total() / toxic.total()
     marks = {t: n for t, n in support.items() if n * ratio >= MIN_RATIO * (against[t] + 0.5)}
     words, stems = list(STARTING_WORDS), []
-    by_word = Counter(w for w, _ in toxic if w not in STARTING_WORDS)
+    by_word = {w: n for w, n in toxic.items() if w not in STARTING_WORDS}
     # strongest first; a term only counts for the words that no chosen term covers yet
     for term, is_stem in sorted(marks, key=lambda t: (-marks[t], t[1], -len(t[0]), t[0])):
         covered = [w for w in by_word if (w.startswith(term) if is_stem else w == term)]
