@@ -35,7 +35,9 @@ def who_stage_cell(answer: Column, when: Column | None = None, codes: Codes = DE
 
 def measurement_cell(value: Column, units: Column, is_numeric: Column, precision: int = 1) -> Column:
     """'<value> <units>' with grouping separators and fixed decimals; empty when not applicable."""
-    text = F.concat(F.format_number(value, precision), F.lit(" "), F.coalesce(units, F.lit("null")))
+    # rounded as the decimal that was entered: 2.45 is a tie and goes to 2.4
+    rounded = F.bround(value.cast("decimal(38,10)"), precision)
+    text = F.concat(F.format_number(rounded, precision), F.lit(" "), F.coalesce(units, F.lit("null")))
     return F.when(value.isNotNull() & F.coalesce(is_numeric, F.lit(False)), text).otherwise(F.lit(""))
 
 

@@ -7,6 +7,7 @@ the values the standard reports use and can be passed by keyword.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import uuid
 
@@ -389,16 +390,24 @@ def art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataF
     return registers.art_register(load_tables(spark, source), as_of)
 
 
+def series_dates(start: dt.date, end: dt.date, every_months: int) -> list[dt.date]:
+    """``start`` and the same day every so many months until ``end``; short months give their last day."""
+    dates = []
+    while True:
+        m = start.month - 1 + every_months * len(dates)
+        year, month = start.year + m // 12, m % 12 + 1
+        d = dt.date(year, month, min(start.day, calendar.monthrange(year, month)[1]))
+        if d > end:
+            return dates
+        dates.append(d)
+
+
 def register_series(spark: SparkSession, source: str, start=dt.date(2011, 7, 1), end=DEFAULT_AS_OF,
                     every_months: int = 6) -> DataFrame:
     """The ART register for each facility and each date every ``every_months`` from ``start`` to ``end``, in one run."""
     from carebook.plans import registers
-    dates, d = [], start
-    while d <= end:
-        dates.append(d)
-        m = d.month - 1 + every_months
-        d = dt.date(d.year + m // 12, m % 12 + 1, 1)
-    return registers.register_series(load_tables(spark, source), registers.art_register, dates)
+    return registers.register_series(load_tables(spark, source), registers.art_register,
+                                     series_dates(start, end, every_months))
 
 
 def milestone_tb_status(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, month: int = 6) -> DataFrame:
@@ -592,7 +601,7 @@ def export_cohort_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF,
     members = cohorts.pre_art_cohort(t, enr, as_of, sites=sites).select(
         F.col("facility_id").alias("location_id"), "person_id")
     out = out or output_folder(spark, "cohort_members")
-    members.coalesce(1).write.mode("error").option("header", "true").csv(out)
+    members.write.mode("error").option("header", "true").csv(out)
     return (spark.read.option("header", "true").schema("location_id bigint, person_id bigint").csv(out))
 
 

@@ -31,7 +31,7 @@ def write_version(df: DataFrame, out: str, name: str, version: str) -> str:
 def publish(spark: SparkSession, out: str, entries: list[tuple[str, str, str]]) -> None:
     """Append manifest rows ``(table_name, version, path)`` for completed versions."""
     rows = spark.createDataFrame(
-        [(n, v, p, dt.datetime.now()) for n, v, p in entries],
+        [(n, v, p, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for n, v, p in entries],
         "table_name string, version string, path string, published_at timestamp_ntz")
     rows.coalesce(1).write.mode("append").parquet(f"{out.rstrip('/')}/{MANIFEST}")
 

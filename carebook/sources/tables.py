@@ -113,7 +113,7 @@ class Tables:
         if name not in self._frames:
             if self._source is None:
                 raise AttributeError(f"table {name} was not given")
-            self._frames[name] = _cached_read(self._spark, self._source, name)
+            self._frames[name] = read_table(self._spark, self._source, name)
         return self._frames[name]
 
     def replace(self, **changes: DataFrame) -> "Tables":
@@ -122,19 +122,8 @@ class Tables:
         return out
 
 
-# Verified scans, reused across jobs of one session that read the same folder.
-_scans: dict[tuple[int, str, str], DataFrame] = {}
-
-
-def _cached_read(spark: SparkSession, source: str, name: str) -> DataFrame:
-    key = (id(spark), source, name)
-    if key not in _scans:
-        _scans[key] = read_table(spark, source, name)
-    return _scans[key]
-
-
 def load_tables(spark: SparkSession, source: str) -> Tables:
-    """The clinical tables under ``source``; each is scanned on first use."""
+    """The clinical tables under ``source`` as they are now; each is scanned on first use."""
     return Tables(spark, source)
 
 

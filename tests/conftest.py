@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -64,7 +65,5 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def assert_same(df, folder: str, sql: str):
-    got, want = rows_of(df), duck_rows(folder, sql)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
-    missing = [r for r in want if r not in set(got)]
-    assert not missing, f"{len(missing)} rows differ, e.g. {missing[:3]}"
+    got, want = Counter(rows_of(df)), Counter(duck_rows(folder, sql))
+    assert got == want, f"missing {list((want - got).items())[:3]}, extra {list((got - want).items())[:3]}"

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from carebook import jobs
 
@@ -14,13 +16,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def windows_without_key(plan: str) -> bool:
+    """A window without a partition key makes Spark send all rows to one partition before a sort."""
+    return bool(re.search(r"Window(?:GroupLimit)? \[[^\n]*\n[^\n]*Sort [^\n]*\n[^\n]*Exchange SinglePartition", plan))
+
+
+def test_the_window_check_notices_a_missing_key(spark):
+    rows = spark.range(5)
+    assert windows_without_key(_plan(rows.withColumn("n", F.row_number().over(Window.orderBy("id")))))
+    keyed = rows.withColumn("n", F.row_number().over(Window.partitionBy(rows.id % 2).orderBy("id")))
+    assert not windows_without_key(_plan(keyed))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_shape(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    for window in re.findall(r"Window \[.*", plan):
-        assert "[]" not in window.split("],")[-2] if "]," in window else True
+    assert not windows_without_key(plan)
 
 
 def test_obs_filters_reach_the_scan(spark, sf001):
