@@ -15,8 +15,9 @@ Documents with equal sets are one node from the start. Each node is first compar
 with the smallest nodes of its signatures, which joins most groups of near copies.
 Nodes that share signatures but are still in different groups are then compared
 by their rarest shingles: two linked sets always share one of these, while edits
-that only one copy has lead nowhere. So large groups never give all their pairs,
-and no link between groups is lost.
+that only one copy has lead nowhere. First the node with the fewest edits of
+its own meets the others of each shingle, then all pairs still in different groups
+meet. So large groups never give all their pairs, and no link between groups is lost.
 
 Letters A-Z are lower-cased; words are runs of characters other than space and
 tab to carriage return. A text of one to four words has one shingle, itself. Null and empty
@@ -183,7 +184,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets really overlap enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("hashes").alias(f"{name}_hashes"))
     return written(pairs.join(side("a"), "a").join(side("b"), "b")
-                   .filter(linked("a_hashes", "b_hashes")).select("a", "b"))
+                   .filter(linked("a_hashes", "b_hashes")).drop("a_hashes", "b_hashes"))
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
@@ -250,6 +251,35 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in more than one group."""
+    mixed = rows.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return rows.join(mixed, key, "left_semi")
+
+
+def pairs_across(rare: DataFrame, central: bool) -> DataFrame:
+    """Nodes of different groups that share a rare shingle and may have enough in common.
+
+    With ``central``, only one node of each shingle meets the others: the one where the shingle
+    comes earliest in rare-first order, since it has the fewest shingles of its own.
+    """
+    rare = in_several_groups(rare, "shingle").select(
+        "shingle", F.struct((F.col("left") / F.col("size")).alias("share"), "node", "root", "left", "size").alias("b"))
+    others = rare.groupBy("shingle").agg(F.max("b").alias("a")) if central else rare.withColumnRenamed("b", "a")
+    once = F.lit(True) if central else F.col("a.node") < F.col("b.node")
+    # two sets have at most ``left`` shingles in common from the first common one on; 80 % needs 4/9 of both sizes
+    enough = 9 * F.least("a.left", "b.left") >= 4 * (F.col("a.size") + F.col("b.size"))
+    return written(others.join(rare, "shingle").filter(once & enough & (F.col("a.root") != F.col("b.root")))
+                   .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                           F.col("a.root").alias("a_root"), F.col("b.root").alias("b_root")).distinct())
+
+
+def regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """``rows`` with each ``root`` replaced by the one it was merged into."""
+    into = merged.select(F.col("node").alias("root"), F.col("root").alias("into"))
+    return rows.join(into, "root", "left").withColumn("root", F.coalesce("into", "root")).drop("into")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
     docs = docs.select("doc_id", "text")
@@ -263,24 +293,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = written(shared.filter("first < node").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
                     .agg(F.count("*").alias("n")).filter(F.col("n") >= FIRST_PASS_SHARED).select("a", "b"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = verified(pairs, sets_of(asked, nodes, docs))
-    roots = components(links)
+    roots = components(verified(pairs, sets_of(asked, nodes, docs)))
 
     # second pass: nodes of different groups that still share signatures
     members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    apart = written(members.join(mixed, "signature").select("node", "root").distinct())
+    apart = written(in_several_groups(members, "signature").select("node", "root").distinct())
     sets = written(sets_of(apart.select("node"), nodes, docs).join(apart, "node"))
     rare = written(rare_shingles(sets))
-    left, right = (rare.select("shingle", *[F.col(c).alias(f"{n}_{c}") for c in ("node", "root", "left", "size")]) for n in "ab")
-    # two sets have at most ``left`` shingles in common from the first common one on; 80 % needs 4/9 of both sizes
-    across = written(left.join(right, (left.shingle == right.shingle) & (F.col("a_node") < F.col("b_node"))
-                               & (F.col("a_root") != F.col("b_root"))
-                               & (9 * F.least("a_left", "b_left") >= 4 * (F.col("a_size") + F.col("b_size"))))
-                     .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    roots = components(links.union(verified(across, sets)))
-
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    for central in (True, False):
+        links = verified(pairs_across(rare, central), sets)
+        merged = components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+        rare, grouped = regrouped(rare, merged), regrouped(grouped, merged)
+
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = grouped.join(smallest, "root").select("node", "component_id")
     return (base.join(labels, "node", "left")
