@@ -176,8 +176,8 @@ def shingle_bytes(text: pd.Series) -> pd.Series:
 def sets_of(asked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The shingles of the asked nodes, from one document each."""
     wanted = nodes.join(asked, "node").select("node", "doc_id")
-    return written(docs.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
-                   .select("node", shingle_bytes("text").alias("hashes")))
+    return (docs.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
+            .select("node", shingle_bytes("text").alias("hashes")))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,18 +225,24 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
     return sets.mapInPandas(pick, "shingle long, node long, root long, left long, size long")
 
 
+def settled(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one other node or has others hanging on it, never both."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e")).select("e.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).filter("up > 0 and n > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that links lead to.
 
     Every round hangs each node's larger neighbours, then its smaller ones, on the smallest of
-    them, so chains shorten by half; it ends when the links no longer change.
+    them, so chains shorten by half; it ends when every node hangs directly on its group's smallest.
     """
     def smallest_of(edges: DataFrame) -> DataFrame:
         return edges.groupBy("a").agg(F.min("b").alias("least"))
 
-    edges, before = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                            .filter("a != b").distinct()), None
-    while True:
+    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct())
+    while not settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = smallest_of(both).withColumn("least", F.least("a", "least"))
         up = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -245,10 +251,7 @@ def components(links: DataFrame) -> DataFrame:
         down = up.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                                             F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
         edges = written(down.select("e.*").filter("a != b").distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
 def in_several_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -293,7 +296,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = written(shared.filter("first < node").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
                     .agg(F.count("*").alias("n")).filter(F.col("n") >= FIRST_PASS_SHARED).select("a", "b"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    roots = components(verified(pairs, sets_of(asked, nodes, docs)))
+    roots = components(verified(pairs, written(sets_of(asked, nodes, docs))))
 
     # second pass: nodes of different groups that still share signatures
     members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
