@@ -18,7 +18,7 @@ from carebook.config import DEFAULT_CODES
 from carebook.plans import arv as arv_plan
 from carebook.functions import render
 from carebook.plans import base, cohorts, enrollment, identifiers, measures, pregnancy, retrieval, serials, temporal
-from carebook.sources.tables import load_tables, table_row_counts
+from carebook.sources.tables import load_tables, read_if_present, table_row_counts
 
 # The evaluation date of the standard quarterly reports.
 DEFAULT_AS_OF = dt.date(2012, 7, 1)
@@ -489,9 +489,8 @@ def export_identifier_rows(spark: SparkSession, source: str, identifier_type: in
 
 
 def _read_store(spark: SparkSession, store: str):
-    try:
-        df = spark.read.parquet(store)
-    except Exception:
+    df = read_if_present(spark, store)
+    if df is None:
         return None
     return df.select("patient_id", "identifier", "identifier_type", "preferred", "location_id", "creator",
                      "date_created", "voided",

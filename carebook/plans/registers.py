@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,7 +152,7 @@ def _entry(ctx):
 
 
 def _intervals(ctx):
-    cells = render.render_intervals(temporal.medication_intervals(ctx.t, ctx.as_of))
+    cells = render.render_intervals(temporal.medication_intervals(ctx.t, ctx.as_of, ctx.codes))
     return (cells.groupBy("person_id").pivot("drug", ["CTX", "FLUCONAZOLE", "TB"]).agg(F.first("cell"))
             .withColumnRenamed("CTX", "ctx_cell").withColumnRenamed("FLUCONAZOLE", "flu_cell")
             .withColumnRenamed("TB", "tb_cell"))
@@ -395,36 +395,34 @@ def _has_candidates(t: Tables, codes: Codes) -> DataFrame:
     per = num.groupBy(F.col("person_id").alias("patient_id")).agg(
         F.bool_or(F.col("concept_id").isin(codes.cd4_count, codes.cd4_percent)).alias("_has_cd4"),
         F.bool_or(F.col("concept_id") == codes.weight).alias("_has_w"))
-    tb = tb_screening_obs(t).select(F.col("person_id").alias("patient_id")).distinct().withColumn("_has_tb", F.lit(True))
+    tb = tb_screening_obs(t, codes).select(F.col("person_id").alias("patient_id")).distinct().withColumn("_has_tb", F.lit(True))
     return per.join(tb, "patient_id", "full")
 
 
 # ------------------------------------------------------------------ entry points
 
-# Questions every register column reads; obs of other questions are never needed.
-REGISTER_CONCEPTS = (
-    966, 1088, 1250, 1895, 2154, 1086, 1087, 2157,          # ARV regimens
-    1040, 1030, 1042, 6042, 5356, 1224, 1946, 1596, 7015,   # HIV tests, WHO stage, discontinuation, transfer in
-    1570, 1734, 1573, 6206, 1733, 1285, 1502, 5096,         # death, transfer out, return visit
-    5497, 730, 5089, 5090,                                  # CD4, weight, height
-    1263, 1270, 1193, 1110, 1637, 1111, 6903, 1264, 1113,   # CTX and INH
-    1268, 1109, 1262, 1925, 1261, 1277, 1278, 2041,         # TB treatment, CTX, fluconazole
-    307, 7178, 5959, 1069,                                  # TB screening
-    5272, 1790, 45, 1856, 1834, 1835, 2055, 1181, 1251, 1992, 1854, 5596, 1855, 5992, 1279, 1836,  # pregnancy
-)
-# Any obs answered "on TB treatment" counts for TB screening, whatever the question.
-TB_TREATMENT_ANSWER = 1260
-
-
-def shared_tables(t: Tables) -> Tables:
+def named_ids(value) -> set[int]:
+    """All whole numbers in a setting, at any depth of its tuples."""
+    if isinstance(value, tuple):
+        return set().union(*map(named_ids, value))
+    return {value} if isinstance(value, int) else set()
+
+
+def register_questions(codes: Codes) -> set[int]:
+    """Every id that ``codes`` names, so that no question a column reads is missing; obs of others are never needed."""
+    return set().union(*(named_ids(getattr(codes, f.name)) for f in fields(codes)))
+
+
+def shared_tables(t: Tables, codes: Codes = DEFAULT_CODES) -> Tables:
     """The tables with obs cut to the register questions, exact repeats removed, both computed once.
 
     Every column source of a register reads these instead of rescanning the
     raw obs table, so the largest table is read and shuffled once per build.
     """
     from carebook.session import materialize
-    obs = (t.obs.filter(F.col("concept_id").isin(list(REGISTER_CONCEPTS))
-                        | (F.col("value_coded") == TB_TREATMENT_ANSWER))
+    obs = (t.obs.filter(F.col("concept_id").isin(sorted(register_questions(codes)))
+                        # an answer "on TB treatment" counts for TB screening, whatever the question
+                        | (F.col("value_coded") == codes.tb_on_treatment_answer))
            .repartition("person_id").dropDuplicates(["person_id", "obs_id"]))
     # both keep their hash partitioning by person, so per-person aggregates on them need no shuffle
     return t.replace(obs=materialize(obs), encounter=materialize(t.encounter.repartition("patient_id")))
@@ -434,7 +432,7 @@ def register_context(t: Tables, as_of, cohort_fn, codes: Codes = DEFAULT_CODES,
                      enrollment: DataFrame | None = None, shared: bool = True) -> RegisterContext:
     from carebook.session import materialize
     if shared:
-        t = shared_tables(t)
+        t = shared_tables(t, codes)
     enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     sites = facility_sites(t)
     cohort = materialize(cohort_fn(t, enr, as_of, codes, sites))
@@ -471,7 +469,7 @@ def register_series(t: Tables, spec_fn: Callable, dates: Sequence[dt.date], code
     computed once for all dates.
     """
     from carebook.session import materialize
-    t = shared_tables(t)
+    t = shared_tables(t, codes)
     enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     extra = {}
     if spec_fn is art_register:

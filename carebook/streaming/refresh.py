@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.plans.enrollment import care_enrollment
-from carebook.sources.tables import SCHEMAS, Tables
+from carebook.sources.tables import SCHEMAS, Tables, read_if_present
 
 CHANGED_TABLES = {"obs": ("obs_id", "person_id"), "encounter": ("encounter_id", "patient_id"),
                   "person_attribute": ("person_attribute_id", "person_id")}
@@ -59,9 +59,8 @@ class EnrollmentRefresher:
         return df.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
 
     def _log(self, table: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.log_path}/{table}")
-        except Exception:
+        df = read_if_present(self.spark, f"{self.log_path}/{table}")
+        if df is None:
             return None
         return df.select(*SCHEMAS[table].fieldNames(), F.col("batch_id").cast("long"))
 
