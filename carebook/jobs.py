@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carebook.config import DEFAULT_CODES
 from carebook.plans import arv as arv_plan
 from carebook.functions import render
-from carebook.plans import base, cohorts, enrollment, identifiers, measures, pregnancy, retrieval, serials, temporal
+from carebook.plans import base, cohorts, enrollment, followup, identifiers, measures, pregnancy, retrieval, serials, temporal
 from carebook.sources.tables import load_tables, read_if_present, table_row_counts
 
 # The evaluation date of the standard quarterly reports.
@@ -188,9 +188,10 @@ def art_register_serials(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF,
     rows = serials.order_art_register(_art_rows(t, enr, as_of)).select(
         "facility_id", "person_id", "art_start_date", "serial", "row_no")
     out = out or output_folder(spark, "art_register_serials")
-    (rows.repartition("facility_id").sortWithinPartitions("facility_id", "row_no")
+    # by ranges, so a large facility is written by several tasks
+    (rows.repartitionByRange("facility_id", "row_no").sortWithinPartitions("facility_id", "row_no")
      .write.mode("error").partitionBy("facility_id").parquet(out))
-    back = spark.read.parquet(out)
+    back = spark.read.schema(rows.schema).parquet(out)
     return back.select(F.col("facility_id").cast("bigint"), "person_id", "art_start_date", "serial", "row_no")
 
 
@@ -390,6 +391,27 @@ def art_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataF
     return registers.art_register(load_tables(spark, source), as_of)
 
 
+def pre_art_register_cells(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every labeled cell of the pre-ART register as text, in register order."""
+    from carebook.plans import registers
+    return registers.register_cells(pre_art_register(spark, source, as_of), registers.PRE_ART.labels)
+
+
+def art_register_cells(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every labeled cell of the ART register as text, in register order."""
+    from carebook.plans import registers
+    return registers.register_cells(art_register(spark, source, as_of), registers.ART.labels)
+
+
+def register_series_in_days(spark: SparkSession, source: str, start=dt.date(2012, 5, 31), end=dt.date(2012, 7, 12),
+                            every_days: int = 14) -> DataFrame:
+    """The cells of the ART register on each date every ``every_days`` days from ``start`` to ``end``."""
+    from carebook.plans import registers
+    dates = [start + dt.timedelta(days=n) for n in range(0, (end - start).days + 1, every_days)]
+    series = registers.register_series(load_tables(spark, source), registers.art_register, dates)
+    return registers.register_cells(series, registers.ART.labels, ["as_of", "facility_id", "row_no"])
+
+
 def series_dates(start: dt.date, end: dt.date, every_months: int) -> list[dt.date]:
     """``start`` and the same day every so many months until ``end``; short months give their last day."""
     dates = []
@@ -443,6 +465,23 @@ def pregnancy_episode_due_dates(spark: SparkSession, source: str, as_of=DEFAULT_
     return pregnancy.pregnancy_episode_due_dates(pregnancy.pregnancy_episodes(load_tables(spark, source)), as_of)
 
 
+def render_pregnancies(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    due = pregnancy_episode_due_dates(spark, source, as_of)
+    return due.select("person_id", render.date_list_cell(F.col("due_dates"), render.DAY_PATTERN).alias("cell"))
+
+
+# ---------------------------------------------------------------- follow-up
+
+def missed_appointments(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return followup.missed_appointments(t, enr, as_of)
+
+
+def art_cohort_retention(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t, enr = _enrolled(spark, source)
+    return followup.art_cohort_retention(t, enr, as_of)
+
+
 # ---------------------------------------------------------------- clinic numbers
 
 def latest_serial_per_facility(spark: SparkSession, source: str) -> DataFrame:
@@ -534,11 +573,7 @@ def render_eligibility(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) ->
 
 
 def render_addresses(spark: SparkSession, source: str) -> DataFrame:
-    t = load_tables(spark, source)
-    chosen = measures.demographics(t).filter(F.col("person_address_id").isNotNull()).select(
-        "person_id", "person_address_id")
-    addr = t.person_address.drop("person_id", "preferred", "voided")
-    return chosen.join(addr, "person_address_id").select("person_id", render.address_cell().alias("cell"))
+    return followup.address_cells(load_tables(spark, source)).withColumnRenamed("address", "cell")
 
 
 # ---------------------------------------------------------------- sinks and rebuilds
@@ -584,13 +619,26 @@ def write_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, ou
     return write_csv(register, registers.PRE_ART.labels, t.facility, PRE_ART_REPORT, as_of, out)
 
 
+def write_art_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the ART register as one CSV per facility; one row per written file."""
+    from carebook.plans import registers
+    from carebook.sources.register_csv import write_register_csv as write_csv
+    from carebook.session import materialize
+    t = load_tables(spark, source)
+    register = materialize(registers.art_register(t, as_of))
+    files = write_csv(register, registers.ART.labels, t.facility, registers.ART.name, as_of,
+                      out or output_folder(spark, "registers"))
+    return files.select("facility_id", "as_of", "rows_written")
+
+
 def read_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
     """Cells of a written pre-ART register (written first when no ``path`` is given)."""
+    from carebook.plans import registers
     from carebook.sources.register_csv import read_register_csv as read_csv
     if path is None:
         path = output_folder(spark, "registers")
         write_register_csv(spark, source, as_of, path).collect()
-    return read_csv(spark, path)
+    return read_csv(spark, path, registers.PRE_ART.labels)
 
 
 def export_cohort_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
@@ -616,4 +664,4 @@ def build_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Dat
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "dt", "uuid", "DataFrame", "SparkSession", "F", "DEFAULT_CODES", "arv_plan", "base", "cohorts",
     "enrollment", "serials", "load_tables", "table_row_counts", "annotations", "render", "identifiers",
-    "measures", "pregnancy", "retrieval", "temporal", "OBS_FETCH", "VISIT_FETCH", "DEFAULT_AS_OF"}]
+    "measures", "followup", "pregnancy", "retrieval", "temporal", "OBS_FETCH", "VISIT_FETCH", "DEFAULT_AS_OF"}]

@@ -3,10 +3,11 @@ assignment of the next serials, and rows ready to append to the identifier store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
+from carebook.operators.numbering import number_rows_split
 from carebook.plans.base import facilities, facility_sites, live
 from carebook.sources.tables import Tables
 
@@ -55,8 +56,10 @@ def assign_identifiers(t: Tables, enrollment: DataFrame, codes: Codes = DEFAULT_
     """Give each patient lacking a clinic number the facility's next serial, in enrollment order."""
     missing = patients_missing_identifier(t, enrollment, codes, identifiers)
     latest = latest_serial_per_facility(t, codes, identifiers)
-    w = Window.partitionBy("facility_id").orderBy(F.col("enrollment_date").asc_nulls_last(), "patient_id")
-    numbered = missing.withColumn("_k", F.row_number().over(w)).join(latest, "facility_id")
+    # day by day, so a large facility is not numbered in one task
+    numbered = number_rows_split(missing, ["facility_id"],
+                                 [("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())],
+                                 [F.col("enrollment_date").asc_nulls_last(), F.col("patient_id")], "_k").join(latest, "facility_id")
     serial = (F.col("latest_serial") + F.col("_k")).cast("bigint")
     return numbered.select("facility_id", "patient_id", serial.alias("serial"),
                            clinic_number(F.col("code"), serial).alias("identifier"))

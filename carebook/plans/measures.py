@@ -97,8 +97,8 @@ def tb_treatment_starts(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
         "tb_registration_no")
 
 
-def death_date(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Per person, the earliest evidence of death: obs (any date), death visits and the person record."""
+def death_records(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Every evidence of death with its time ``d``: obs (any date), death visits and the person record."""
     cut = as_of_ts(as_of)
     coded = F.lit(False)
     for q, a in codes.death_coded:
@@ -111,17 +111,41 @@ def death_date(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
         F.col("patient_id").alias("person_id"), F.col("encounter_datetime").alias("d"))
     per = t.person.filter(F.col("dead") & (F.col("death_date") <= cut)).select(
         "person_id", F.col("death_date").alias("d"))
-    return obs.unionByName(enc).unionByName(per).groupBy("person_id").agg(F.min("d").alias("death_date"))
+    return obs.unionByName(enc).unionByName(per)
+
+
+def death_date(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per person, the earliest evidence of death."""
+    return death_records(t, as_of, codes).groupBy("person_id").agg(F.min("d").alias("death_date"))
+
+
+def care_visits(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """``person_id`` and ``encounter_datetime`` of the visits that count as coming to care, up to ``as_of``."""
+    visit = (F.col("encounter_type").isin(list(codes.visit_encounter_types))
+             | F.col("form_id").isin(list(codes.visit_forms)))
+    return (live(t.encounter).filter(visit & (F.col("encounter_datetime") <= as_of_ts(as_of)))
+            .select(F.col("patient_id").alias("person_id"), "encounter_datetime"))
+
+
+def expected_return(codes: Codes = DEFAULT_CODES) -> Column:
+    """When a person should have come back: the latest return date given, else some weeks after the last visit."""
+    return F.when(F.coalesce("has_rtc", F.lit(False)), F.col("rtc_value")).otherwise(
+        F.timestamp_add("DAY", F.lit(codes.default_return_days), F.col("last_visit")))
+
+
+def outcome_at(cut: Column, codes: Codes = DEFAULT_CODES) -> Column:
+    """'Dead', 'TO', 'LTFU' or null at time ``cut``, from a person's death, transfer, visit and return dates."""
+    transferred = F.col("transfer").isNotNull() & (F.col("last_visit").isNull()
+                                                    | (F.col("transfer") > F.col("last_visit")))
+    lost = expected_return(codes) < F.timestamp_add("DAY", F.lit(-codes.ltfu_grace_days), cut)
+    return (F.when(F.col("death_date").isNotNull(), F.lit("Dead")).when(transferred, F.lit("TO"))
+            .when(lost, F.lit("LTFU")))
 
 
 def care_outcome(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per person: 'Dead', 'TO' (transferred out) or 'LTFU' (lost to follow-up) with its date, as of a date."""
     cut = as_of_ts(as_of)
-    visit = (F.col("encounter_type").isin(list(codes.visit_encounter_types))
-             | F.col("form_id").isin(list(codes.visit_forms)))
-    last_visit = (live(t.encounter).filter(visit & (F.col("encounter_datetime") <= cut))
-                  .groupBy(F.col("patient_id").alias("person_id"))
-                  .agg(F.max("encounter_datetime").alias("last_visit")))
+    last_visit = care_visits(t, as_of, codes).groupBy("person_id").agg(F.max("encounter_datetime").alias("last_visit"))
     tq, ta = codes.transfer_out
     obs = obs_where(t, concepts=[tq, *codes.return_visit_questions])
     is_transfer = (F.col("concept_id") == tq) & (F.col("value_coded") == ta) & (F.col("obs_datetime") <= cut)
@@ -132,18 +156,12 @@ def care_outcome(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
         F.bool_or(is_rtc).alias("has_rtc"))
     death = death_date(t, as_of, codes)
     df = (facts.join(last_visit, "person_id", "full").join(death, "person_id", "full"))
-    expected = F.when(F.coalesce("has_rtc", F.lit(False)), F.col("rtc_value")).otherwise(
-        F.timestamp_add("DAY", F.lit(codes.default_return_days), F.col("last_visit")))
-    overdue_cut = F.timestamp_add("DAY", F.lit(-codes.ltfu_grace_days), cut)
-    transferred = F.col("transfer").isNotNull() & (F.col("last_visit").isNull()
-                                                    | (F.col("transfer") > F.col("last_visit")))
-    lost = expected < overdue_cut
+    df = df.withColumn("outcome", outcome_at(cut, codes))
     df = df.select(
-        "person_id",
-        F.when(F.col("death_date").isNotNull(), F.lit("Dead")).when(transferred, F.lit("TO"))
-        .when(lost, F.lit("LTFU")).alias("outcome"),
-        F.when(F.col("death_date").isNotNull(), F.col("death_date")).when(transferred, F.col("transfer"))
-        .when(lost, F.timestamp_add("DAY", F.lit(codes.ltfu_grace_days), expected)).alias("outcome_date"))
+        "person_id", "outcome",
+        F.when(F.col("outcome") == "Dead", F.col("death_date")).when(F.col("outcome") == "TO", F.col("transfer"))
+        .when(F.col("outcome") == "LTFU", F.timestamp_add("DAY", F.lit(codes.ltfu_grace_days), expected_return(codes)))
+        .alias("outcome_date"))
     return (df.filter(F.col("outcome").isNotNull())
             .withColumn("cell", F.concat(F.col("outcome"), F.lit("\n"), format_day(F.col("outcome_date")))))
 

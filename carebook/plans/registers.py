@@ -21,7 +21,7 @@ from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions import render
 from carebook.functions.dates import as_of_ts, decimal_age
 from carebook.operators.numbering import number_rows, number_rows_split
-from carebook.plans import cohorts, enrollment as enrollment_plan, measures, pregnancy, serials, temporal
+from carebook.plans import cohorts, enrollment as enrollment_plan, followup, measures, pregnancy, serials, temporal
 from carebook.plans.base import broadcast_if_small, facility_sites
 from carebook.sources.tables import Tables
 
@@ -90,10 +90,22 @@ def build_register(ctx: RegisterContext, spec: RegisterSpec) -> DataFrame:
     return df.select("facility_id", "row_no", *[c.value().alias(c.label) for c in spec.columns])
 
 
+def register_cells(register: DataFrame, labels: Sequence[str], keys: Sequence[str] = ("facility_id", "row_no")) -> DataFrame:
+    """A register as text: one row per cell with its column's number (from 1) and label; no value is an empty text."""
+    cells = F.array(*[F.struct(F.lit(i).alias("column_no"), F.lit(label).alias("label"),
+                               F.coalesce(F.col(f"`{label}`"), F.lit("")).alias("cell"))
+                      for i, label in enumerate(labels, 1)])
+    return register.select(*keys, F.inline(cells))
+
+
 def day(c: str) -> Callable[[], Column]:
     return lambda: F.date_format(F.col(c), render.DAY_PATTERN)
 
 
+def moment(c: str) -> Callable[[], Column]:
+    return lambda: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+
+
 def text(c: str) -> Callable[[], Column]:
     return lambda: F.col(c).cast("string")
 
@@ -188,8 +200,8 @@ PRE_ART_SOURCES: dict[str, SourceFn] = {
 PRE_ART_COLUMNS = [
     RegisterColumn("Person ID", None, text("person_id")),
     RegisterColumn("Serial Number", "status", text("serial")),
-    RegisterColumn("Date Chronic HIV Care Started", "enrollment", day("enrollment_date")),
-    RegisterColumn("First Encounter Date At Facility", "first_at_facility", day("first_at_facility")),
+    RegisterColumn("Date Chronic HIV Care Started", "enrollment", moment("enrollment_date")),
+    RegisterColumn("First Encounter Date At Facility", "first_at_facility", moment("first_at_facility")),
     RegisterColumn("Unique Patient Number", "ids", text("ccc_number")),
     RegisterColumn("Universal ID", "ids", text("universal_id")),
     RegisterColumn("Medical Record Number", "ids", text("medical_record_number")),
@@ -198,7 +210,7 @@ PRE_ART_COLUMNS = [
     RegisterColumn("Age at Enrollment", "ages", lambda: F.format_number(F.col("age_at_enrollment"), 2)),
     RegisterColumn("Sex", "demo", text("gender")),
     RegisterColumn("Entry Point", "entry", text("entry_label")),
-    RegisterColumn("Confirmed HIV Date", "enrollment", day("enrollment_date")),
+    RegisterColumn("Confirmed HIV Date", "enrollment", moment("enrollment_date")),
     RegisterColumn("CTX Start Stop Date", "intervals", text("ctx_cell")),
     RegisterColumn("Fluconazole Start Stop Date", "intervals", text("flu_cell")),
     RegisterColumn("TB Treatment Start Stop Date", "intervals", text("tb_cell")),
@@ -207,10 +219,10 @@ PRE_ART_COLUMNS = [
     RegisterColumn("WHO Clinical Stage", "who", text("who_cell")),
     RegisterColumn("Date Medically Eligible for ART", "eligibility", text("elig_date")),
     RegisterColumn("Reason Medically Eligible for ART", "eligibility", text("elig_reason")),
-    RegisterColumn("Date ART Started", "art_start", day("art_start_date")),
-    RegisterColumn("Last HIV Encounter Date", "last_visit", day("last_visit")),
+    RegisterColumn("Date ART Started", "art_start", moment("art_start_date")),
+    RegisterColumn("Last HIV Encounter Date", "last_visit", moment("last_visit")),
     RegisterColumn("Last HIV Encounter Location", "last_visit", text("last_visit_site")),
-    RegisterColumn("Last Return to Clinic Date", "rtc", day("return_date")),
+    RegisterColumn("Last Return to Clinic Date", "rtc", moment("return_date")),
     RegisterColumn("Transfer Status", "status", text("transfer_in")),
 ]
 
@@ -234,10 +246,7 @@ def _art_status(ctx):
 
 
 def _address(ctx):
-    chosen = measures.demographics(ctx.t).filter(F.col("person_address_id").isNotNull()).select(
-        "person_id", "person_address_id")
-    addr = ctx.t.person_address.drop("person_id", "preferred", "voided")
-    return chosen.join(addr, "person_address_id").select("person_id", render.address_cell().alias("address_cell"))
+    return followup.address_cells(ctx.t).withColumnRenamed("address", "address_cell")
 
 
 def _attrs(ctx):
@@ -299,7 +308,7 @@ ART_SOURCES: dict[str, SourceFn] = {
 ART_COLUMNS = [
     RegisterColumn("Serial Number", "status", text("serial")),
     RegisterColumn("Person ID", None, text("person_id")),
-    RegisterColumn("Date ART Started", "art_start", day("art_start_date")),
+    RegisterColumn("Date ART Started", "art_start", moment("art_start_date")),
     RegisterColumn("Unique Patient Number", "ids", text("ccc_number")),
     RegisterColumn("Universal ID", "ids", text("universal_id")),
     RegisterColumn("Medical Record Number", "ids", text("medical_record_number")),
@@ -343,13 +352,14 @@ CARE_SUMMARY = RegisterSpec(
         RegisterColumn("Person ID", None, text("person_id")),
         RegisterColumn("Name", "demo", text("name")),
         RegisterColumn("Sex", "demo", text("gender")),
-        RegisterColumn("Enrollment Date", "enrollment", day("enrollment_date")),
-        RegisterColumn("Last HIV Encounter Date", "last_visit", day("last_visit")),
-        RegisterColumn("Last Return to Clinic Date", "rtc", day("return_date")),
+        RegisterColumn("Enrollment Date", "enrollment", moment("enrollment_date")),
+        RegisterColumn("Last HIV Encounter Date", "last_visit", moment("last_visit")),
+        RegisterColumn("Last Return to Clinic Date", "rtc", moment("return_date")),
         RegisterColumn("LTFU TO DEAD", "outcome", text("outcome_cell")),
     ],
     sources={"demo": _demo, "enrollment": _enr, "last_visit": _last_visit, "rtc": _last_rtc, "outcome": _outcome},
-    order=lambda: [F.col("enrollment_date").asc_nulls_last(), F.col("person_id")])
+    order=lambda: [F.col("enrollment_date").asc_nulls_last(), F.col("person_id")],
+    buckets=lambda: [("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())])
 
 
 def followup_cells(t: Tables, art_start: DataFrame, codes: Codes = DEFAULT_CODES,
