@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 from carebook import jobs
 from carebook.sources import derived
@@ -34,3 +35,21 @@ def test_rebuild_publishes_whole_versions(spark, sf001):
     assert first == second
     assert derived.read_current(spark, out, "pregnancy").count() == first["pregnancy"]
     assert derived.current_versions(spark, out).count() == 4
+
+
+def test_art_register_files_hold_the_register_cells(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-art-csv-", dir="/tmp") + "/reg"
+    files = {r.facility_id: r.rows_written for r in jobs.write_art_register_csv(spark, sf001, out=out).collect()}
+    cells = jobs.art_register_cells(spark, sf001).collect()
+    back = Counter(tuple(r) for r in read_register_csv(spark, out).collect())
+    assert back == Counter((r.facility_id, r.row_no, r.label, r.cell) for r in cells)
+    assert files == Counter(r.facility_id for r in cells if r.column_no == 1)
+    members = jobs.art_cohort(spark, sf001).groupBy("facility_id").count().collect()
+    assert files == {r.facility_id: r["count"] for r in members}
+
+
+def test_registers_without_members_give_no_rows(spark, sf001):
+    early = dt.date(1950, 1, 1)
+    assert jobs.write_art_register_csv(spark, sf001, early).collect() == []
+    assert jobs.read_register_csv(spark, sf001, early).collect() == []
+    assert jobs.art_register_serials(spark, sf001, early).collect() == []
