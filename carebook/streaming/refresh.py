@@ -11,7 +11,7 @@ micro-batch (``foreachBatch``):
    versions of the same row ids (a row can move to another person);
 3. recomputes enrollment for the touched people only, from full history:
    the base tables restricted to them, overlaid with the newest logged
-   version of every row id;
+   version of every row id, by order of arrival (file time, file, row);
 4. rewrites only the enrollment buckets holding touched people: each such
    bucket is rebuilt from its old rows (people not touched) plus the
    recomputed rows, and replaced with dynamic partition overwrite. A marker
@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.plans.enrollment import care_enrollment
@@ -35,6 +36,8 @@ CHANGED_TABLES = {"obs": ("obs_id", "person_id"), "encounter": ("encounter_id",
                   "person_attribute": ("person_attribute_id", "person_id")}
 BUCKET = "bucket"
 MARKER = "_marker"
+ARRIVAL = T.StructType([T.StructField("file_modification_time", T.TimestampType()), T.StructField("file_path", T.StringType()),
+                        T.StructField("row_index", T.LongType())])
 
 
 def bucket_of(person: F.Column, buckets: int) -> F.Column:
@@ -45,8 +48,9 @@ class EnrollmentRefresher:
     """Maintains ``<state>/enrollment`` from change folders ``<changes>/<table>/``."""
 
     def __init__(self, spark: SparkSession, base: Tables, state: str, buckets: int = 64,
-                 codes: Codes = DEFAULT_CODES):
+                 codes: Codes = DEFAULT_CODES, files_per_batch: int = 1000):
         self.spark, self.base, self.codes, self.buckets = spark, base, codes, buckets
+        self.files_per_batch = files_per_batch
         self.state = state.rstrip("/")
         self.log_path = f"{self.state}/changes"
         self.table_path = f"{self.state}/enrollment"
@@ -59,10 +63,8 @@ class EnrollmentRefresher:
         return df.filter(~F.col(MARKER)).drop(MARKER, BUCKET)
 
     def _log(self, table: str) -> DataFrame | None:
-        df = read_if_present(self.spark, f"{self.log_path}/{table}")
-        if df is None:
-            return None
-        return df.select(*SCHEMAS[table].fieldNames(), F.col("batch_id").cast("long"))
+        schema = T.StructType([*SCHEMAS[table].fields, T.StructField("arrival", ARRIVAL), T.StructField("batch_id", T.LongType())])
+        return read_if_present(self.spark, f"{self.log_path}/{table}", schema)
 
     # ------------------------------------------------------------------ initial build
 
@@ -90,18 +92,17 @@ class EnrollmentRefresher:
             return base
         cols = SCHEMAS[table].fieldNames()
         logged = log.groupBy(id_col).agg(
-            F.max_by(F.struct(*cols), F.struct("batch_id", F.coalesce("voided", F.lit(False)))).alias("_r"))
+            F.max_by(F.struct(*cols), F.struct("batch_id", "arrival")).alias("_r"))
         logged = logged.select("_r.*")
         unchanged = base.join(logged.select(id_col), id_col, "left_anti")
         return unchanged.unionByName(logged.join(people, person_col, "left_semi"))
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch of change records ``(table_name, payload)``."""
+        """Apply one micro-batch of changes: one struct column per table, of which one is filled, and ``arrival``."""
         changes = changes.persist()
         touched = None
         for table, (id_col, person_col) in CHANGED_TABLES.items():
-            rows = (changes.filter(F.col("table_name") == table)
-                    .select(F.from_json("payload", SCHEMAS[table]).alias("r")).select("r.*"))
+            rows = changes.filter(F.col(table).isNotNull()).select(f"{table}.*", "arrival")
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{self.log_path}/{table}"))
@@ -137,16 +138,14 @@ class EnrollmentRefresher:
     # ------------------------------------------------------------------ the stream
 
     def change_stream(self, changes_root: str) -> DataFrame:
-        """One stream of ``(table_name, payload)`` over the three change folders."""
-        streams = []
+        """One stream over the three change folders, each row with its place in the order of arrival."""
+        arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+        out = None
         for table in CHANGED_TABLES:
-            s = (self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1)
-                 .option("recursiveFileLookup", "true")
-                 .parquet(f"{changes_root.rstrip('/')}/{table}"))
-            streams.append(s.select(F.lit(table).alias("table_name"), F.to_json(F.struct("*")).alias("payload")))
-        out = streams[0]
-        for s in streams[1:]:
-            out = out.unionByName(s)
+            rows = (self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
+                    .option("recursiveFileLookup", "true").parquet(f"{changes_root.rstrip('/')}/{table}"))
+            rows = rows.select(F.struct(*SCHEMAS[table].fieldNames()).alias(table), arrival.alias("arrival"))
+            out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
         return out
 
     def run_available(self, changes_root: str, checkpoint: str) -> None:
