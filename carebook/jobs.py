@@ -397,6 +397,13 @@ def pre_art_register_cells(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF
     return registers.register_cells(pre_art_register(spark, source, as_of), registers.PRE_ART.labels)
 
 
+def register_details(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The pre-ART register cells of everyone in active care, by person."""
+    from carebook.plans import registers
+    return retrieval.register_details(pre_art_register(spark, source, as_of), active_in_care_cohort(spark, source, as_of),
+                                      registers.PRE_ART.labels)
+
+
 def art_register_cells(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every labeled cell of the ART register as text, in register order."""
     from carebook.plans import registers

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -145,14 +147,13 @@ def tb_screening_obs(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
             .select("obs_id", "person_id", "obs_datetime", "concept_id", "status"))
 
 
-def register_details(register: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Chosen register rows as (key, column, value) text triples, for a per-patient detail view."""
-    chosen = register.join(keys.select(key).distinct(), key, "left_semi")
-    cols = [c for c in register.columns if c != key]
-    def text(c: str) -> Column:
-        dtype = dict(register.dtypes)[c]
-        if dtype.startswith("timestamp"):
-            return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-        return F.col(c).cast("string")
-    return chosen.select(key, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), text(c).alias("value"))
-                                                  for c in cols])).alias("_kv")).select(key, "_kv.column", "_kv.value")
+def register_details(register: DataFrame, people: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Every labeled cell of the chosen people's rows in a register, as text, for a per-patient detail view.
+
+    Someone on several facilities' registers has the rows of each; no value is an empty text.
+    """
+    rows = register.withColumn("patient_id", F.col("`Person ID`").cast("long"))
+    chosen = rows.join(people.select(F.col("person_id").alias("patient_id")).distinct(), "patient_id", "left_semi")
+    cells = F.array(*[F.struct(F.lit(label).alias("column"), F.coalesce(F.col(f"`{label}`"), F.lit("")).alias("value"))
+                      for label in labels])
+    return chosen.select("facility_id", "patient_id", F.inline(cells))
