@@ -22,6 +22,7 @@ meet. So large groups never give all their pairs, and no link between groups is
 Letters A-Z are lower-cased; words are runs of characters other than space and
 tab to carriage return. A text of one to four words has one shingle, itself. Null and empty
 texts have none, link with nothing and keep their own id. Repeated rows group together.
+Ids may be missing or stand for several texts: rows are told apart by id and text hash.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,10 +103,11 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(out).astype(np.int64) if out else np.empty(0, np.int64)
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [shingles(t) for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(h) for h in found], "node": [node_of(h) for h in found]})
+        found = [shingles(t.as_py()) for t in batch.column("text")]
+        yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array([len(h) for h in found], pa.int64()),
+                               pa.array([node_of(h) for h in found], pa.int64())], names=["doc_id", "text_key", "n_shingles", "node"])
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,10 +175,15 @@ def shingle_bytes(text: pd.Series) -> pd.Series:
     return pd.Series([shingles(t).tobytes() for t in text], dtype=object)
 
 
+def is_row(name: str) -> Column:
+    """Whether a row has the id and text hash that the struct column ``name`` holds."""
+    return F.col("doc_id").eqNullSafe(F.col(f"{name}.doc_id")) & (F.col("text_key") == F.col(f"{name}.text_key"))
+
+
 def sets_of(asked: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The shingles of the asked nodes, from one document each."""
-    wanted = nodes.join(asked, "node").select("node", "doc_id")
-    return (docs.join(wanted, "doc_id").groupBy("node").agg(F.first("text").alias("text"))
+    wanted = nodes.join(asked, "node").select("node", "stands")
+    return (docs.join(wanted, is_row("stands")).groupBy("node").agg(F.first("text").alias("text"))
             .select("node", shingle_bytes("text").alias("hashes")))
 
 
@@ -283,11 +290,12 @@ def regrouped(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return rows.join(into, "root", "left").withColumn("root", F.coalesce("into", "root")).drop("into")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
-    docs = docs.select("doc_id", "text")
-    base = written(docs.mapInPandas(_sets, "doc_id long, n_shingles long, node long"))
-    nodes = base.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles`` and its group's smallest id (``component_id``) and row (``stands``)."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    base = written(docs.mapInArrow(_sets, "doc_id long, text_key long, n_shingles long, node long"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")   # rows with an id come first
+    nodes = base.filter("n_shingles > 0").groupBy("node").agg(F.min(row).alias("stands"))
     signed = docs.select("text").mapInPandas(_signed, "signature long, node long")
     shared = written(signed.repartition("signature").sortWithinPartitions("signature", "node")
                      .mapInArrow(_shared, "signature long, node long, first long"))
@@ -309,19 +317,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         merged = components(links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
         rare, grouped = regrouped(rare, merged), regrouped(grouped, merged)
 
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = grouped.join(smallest, "root").select("node", "component_id")
+    smallest = grouped.groupBy("root").agg(F.min("stands").alias("stands"))
+    labels = grouped.drop("stands").join(smallest, "root").select("node", "stands")
     return (base.join(labels, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-                    .alias("component_id")))
+            .select("doc_id", "text_key", "n_shingles", "stands", F.when(F.col("n_shingles") > 0, F.col("stands.doc_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of its group."""
+    return grouped_rows(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents that have the smallest id of their group, unchanged; of rows that share an id, one stays."""
-    kept = written(near_duplicates(docs).filter("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("n")))
-    keep = lambda rows: docs.join(kept.filter(rows).select(F.col("doc_id").alias("kept_id")),
-                                  F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return keep("n = 1").union(keep("n > 1").dropDuplicates(["doc_id"]))
+    """The document with the smallest id of each group, unchanged; of rows with the same id and text, one stays.
+
+    Texts without words are in no group. Where they have no id either, nothing shows that they are copies, and all stay.
+    """
+    kept = written(grouped_rows(docs).filter((F.col("n_shingles") == 0) | is_row("stands")).groupBy("doc_id", "text_key")
+                   .agg(F.when((F.max("n_shingles") == 0) & F.col("doc_id").isNull(), 1).otherwise(F.count("*")).alias("n")))
+    keep = lambda rows: docs.join(kept.filter(rows).select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")),
+                                  F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key")), "left_semi")
+    return keep("n = 1").union(keep("n > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
