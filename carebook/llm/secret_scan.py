@@ -43,10 +43,17 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# A key runs through its END line. Where that is missing, it runs to the end of the base64 lines, the last of which may
+# be short. Line breaks may be escaped. All repeats are possessive, so long keys need no deep matching.
+_BREAK = r"(?:\s|\\+[nrt])*+"
+_TO_END_LINE = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+_BASE64_LINES = (rf"(?:{_BREAK}(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+"
+                 rf"(?:(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9+/]{{1,15}}+={{0,2}}+(?=[\r\n\\]|$))?+)?+")
+
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END_LINE}|{_BASE64_LINES})"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("login_url", r"[a-z][a-z0-9+.-]{1,15}://[^/\s:@]{1,64}:[^/\s:@]{1,64}@"),
+    Rule("login_url", r"[a-z][a-z0-9+.-]{1,15}://[^/\s:@]++:[^/\s:@]++@"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 RULES = BASE_RULES + MORE_RULES
