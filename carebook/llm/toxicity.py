@@ -14,7 +14,8 @@ text without matches. Texts are read whole. Without usable labels the starting
 list and starting weights apply.
 
 Learning uses at most ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` clean labelled
-documents, chosen by a hash; scoring covers all documents.
+documents, chosen by a hash; scoring covers all documents. Their words are counted
+in Spark, so the driver holds counts and never texts.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carebook.llm.shared import read
+from carebook.llm.shared import read, written
 
-MAX_TOXIC, MAX_CLEAN = 1000, 2000
+MAX_TOXIC, MAX_CLEAN = 1500, 4500
 STARTING_WORDS = ("idiot", "stupid", "moron", "trash", "loser", "clown", "pathetic", "disgusting", "scum", "worthless")
 STARTING_WEIGHTS = (-3.0, 4.0, 1.5, 0.5)   # constant, direct, misspelled, quoted
 REPORTING = frozenset("said says called calls wrote writes quote quoted reads term word".split())
@@ -43,6 +44,7 @@ MIN_RATIO = 25             # how much likelier a term must be in toxic than in c
 QUOTE_MARKS = '"“”«»„'
 CONTEXT_CHARS = 60
 MEMO_WORDS = 300_000
+PAIRS_AT_ONCE = 100_000
 
 
 class LexiconAutomaton:
@@ -191,16 +193,24 @@ def terms_of(word: str) -> list[tuple[str, bool]]:
     return [(word, False)] + [(word[:n], True) for n in STEM_LENGTHS if n < len(word)]
 
 
-def word_contexts(texts) -> Counter:
-    """Per word, before how many different words it stands: near copies of a text add next to nothing."""
-    seen, found = set(), Counter()
-    for text in texts:
-        words = WORD.findall((text or "").lower())
-        for pair in zip(words, words[1:] + [""]):
-            if (key := hash(pair)) not in seen:
-                seen.add(key)
-                found[pair[0]] += 1
-    return found
+def word_contexts(sample: DataFrame) -> tuple[Counter, Counter]:
+    """Per word of toxic and of clean texts, before how many different words it stands: near copies of a text add next to nothing."""
+    def pairs(batches):
+        seen = set()
+        for batch in batches:
+            for toxic, text in zip(batch["toxic"], batch["text"]):
+                words = WORD.findall((text or "").lower())
+                seen.update((toxic, *pair) for pair in zip(words, words[1:] + [""]))
+                if len(seen) >= PAIRS_AT_ONCE:
+                    yield pd.DataFrame(list(seen), columns=["toxic", "word", "next"])
+                    seen.clear()
+        if seen:
+            yield pd.DataFrame(list(seen), columns=["toxic", "word", "next"])
+
+    found = (sample.mapInPandas(pairs, "toxic int, word string, next string").distinct()
+             .groupBy("toxic", "word").agg(F.count("*").alias("n")).toPandas())
+    toxic, clean = (Counter(dict(zip(part["word"], part["n"].tolist()))) for part in (found[found["toxic"] == 1], found[found["toxic"] == 0]))
+    return toxic, clean
 
 
 def terms_count(contexts: Counter, wanted=None) -> Counter:
@@ -213,9 +223,8 @@ def terms_count(contexts: Counter, wanted=None) -> Counter:
     return found
 
 
-def learn_terms(toxic_texts, clean_texts) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Words and stems that mark toxic texts, besides the starting list."""
-    toxic, clean = word_contexts(toxic_texts), word_contexts(clean_texts)
+def learn_terms(toxic: Counter, clean: Counter) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Words and stems that mark toxic texts, besides the starting list, from the words' contexts."""
     if not toxic or not clean:
         return STARTING_WORDS, ()
     support = terms_count(toxic)
@@ -240,15 +249,15 @@ def learn_terms(toxic_texts, clean_texts) -> tuple[tuple[str, ...], tuple[str, .
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents; those with ``held_out`` ids are left out."""
-    known = (docs.select("doc_id", "text")
-             .join(labels.select("doc_id", "toxic").filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)), "doc_id"))
-    parts = [known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text").toPandas().text
-             for value, most in ((1, MAX_TOXIC), (0, MAX_CLEAN))]
-    words, stems = learn_terms(*parts)
-    automaton = LexiconAutomaton(words, stems)
-    counts = np.array([count_matches(t, automaton) for part in parts for t in part], np.int64).reshape(-1, 3)
-    toxic = np.repeat([1.0, 0.0], [len(p) for p in parts])
-    return ToxicityModel(words, stems, fit_weights(counts, toxic))
+    marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
+    known = docs.select("doc_id").join(marked, "doc_id").distinct()
+    toxic, clean = (known.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+                    for value, most in ((1, MAX_TOXIC), (0, MAX_CLEAN)))
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").select("toxic", "text"))
+    words, stems = learn_terms(*word_contexts(sample))
+    found = sample.select("toxic", ToxicityModel(words, stems).score_column(F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
+    counts = found[["n_direct", "n_misspelled", "n_quoted"]].to_numpy(np.int64)
+    return ToxicityModel(words, stems, fit_weights(counts, found["toxic"].to_numpy(float)))
 
 
 def held_out(doc_id: Column) -> Column:
