@@ -63,11 +63,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def letter_counts(words: list[bytes]) -> np.ndarray:
-    """One row per word: how often it has the letters of each lane."""
+    """One row per word: how often it has the letters of each lane; distances stay right where a count is cut."""
     lengths = np.array([len(w) for w in words], np.int64)
     letters = np.frombuffer(b"".join(words), np.uint8).astype(np.int64) % LANES
     cells = np.repeat(np.arange(len(words)), lengths) * LANES + letters
-    return np.bincount(cells, minlength=len(words) * LANES).reshape(-1, LANES)
+    return np.minimum(np.bincount(cells, minlength=len(words) * LANES), 30_000).astype(np.int16).reshape(-1, LANES)
 
 
 def halves(points: np.ndarray) -> tuple[int, int] | None:
@@ -100,15 +100,19 @@ def within(points: np.ndarray, asked: np.ndarray, distance: int) -> Iterator[tup
             low = branch[:, split[0]] < split[1]
             waiting += [(members[low], askers), (members[~low], askers)]
             continue
-        for part in np.array_split(askers, len(askers) * len(members) // 100_000 + 1):   # bounds the memory
+        width = max(LANES, int(branch[0].sum()))
+        for part in np.array_split(askers, len(askers) * len(members) * width // 4_000_000 + 1):   # bounds the memory
             a, b = np.nonzero(np.abs(asked[part][:, None] - branch[None]).sum(2) <= distance)
             yield part[a], members[b]
 
 
-def one_edit(a: bytes, b: bytes) -> bool:
-    """Whether one replaced letter, or one more in ``b``, turns ``a`` into ``b``; ``b`` is as long or one longer."""
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and a[same + (len(a) == len(b)):] == b[same + 1:]
+def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows of letters ``a`` become those of ``b`` by one replaced letter or, where ``b`` is longer, by one more."""
+    if a.shape[1] == b.shape[1]:
+        return (a != b).sum(1) == 1
+    alike_before = np.cumprod(a == b[:, :-1], axis=1).sum(1)
+    alike_after = np.cumprod((a == b[:, 1:])[:, ::-1], axis=1).sum(1)
+    return alike_before + alike_after >= a.shape[1]
 
 
 class Boxes:
@@ -130,9 +134,12 @@ class Boxes:
                     low = points[:, split[0]] < split[1]
                     waiting += [(2 * box, points[low]), (2 * box + 1, points[~low])]
 
+    def __len__(self) -> int:
+        return sum(len(splits) + 1 for splits in self.splits.values())
+
     def visits(self, length: int, points: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Every box of a length with the places of the points at most ``distance`` from it; 0 gives each point's own box."""
-        none = np.zeros((len(points), LANES), np.int64)   # how far each point is beyond the splits passed so far, by lane
+        none = np.zeros(points.shape, np.int16)   # how far each point is beyond the splits passed so far, by lane
         waiting = [(1, np.arange(len(points)), none)]
         while waiting:
             box, askers, beyond = waiting.pop()
@@ -156,38 +163,47 @@ def near_words(words: DataFrame) -> DataFrame:
     total = words.count()
     every = -(-total // SAMPLED_WORDS) or 1
     sample = [r.word.encode("latin-1") for r in words.filter(F.crc32("word") % every == 0).select("word").collect()]
-    boxes = words.sparkSession.sparkContext.broadcast(Boxes(sample, 1 / every))
+    fitted = Boxes(sample, 1 / every)
+    boxes = words.sparkSession.sparkContext.broadcast(fitted)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, rows in batch.groupby(batch["word"].str.len()):
-                points = letter_counts([w.encode("latin-1") for w in rows["word"]])
-                # own box, boxes of the same length, boxes of words one letter longer
-                for more, distance, lives in ((0, 0, True), (0, 2, False), (1, 1, False)):
-                    for box, places in boxes.value.visits(length + more, points, distance):
-                        yield rows.iloc[places].assign(length=length + more, box=box, lives=lives)
+                points, own = letter_counts([w.encode("latin-1") for w in rows["word"]]), np.zeros(len(rows), np.int64)
+                for box, places in boxes.value.visits(length, points, 0):
+                    own[places] = box
+                yield rows.assign(length=length, box=own, lives=True)
+                # of two boxes of one length, words of the first visit the second; shorter words visit longer ones
+                for more in (0, 1):
+                    for box, places in boxes.value.visits(length + more, points, 2 - more):
+                        places = places if more else places[own[places] < box]
+                        yield rows.iloc[places].assign(length=length + more, box=box, lives=False)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        encode = lambda part: [w.encode("latin-1") for w in part["word"]]
-        lives, found = rows[rows["lives"]], []
-        members = encode(lives)
-        if members:
-            points, length = letter_counts(members), len(members[0])
+        rows = rows.sort_values("lives", ascending=False, ignore_index=True)
+        columns, n_lives, found = ["word", "near", "near_n"], int(rows["lives"].sum()), []
+        words, counts = rows["word"].to_numpy(object), rows["n"].to_numpy()
+        encoded = [w.encode("latin-1") for w in words]
+        if n_lives:
+            length, lengths = len(encoded[0]), np.array([len(w) for w in encoded])
+            points = letter_counts(encoded[:n_lives])
+            letters = np.frombuffer(b"".join(encoded[:n_lives]), np.uint8).reshape(-1, length)
             for more in (0, 1):
-                visitors = rows[~rows["lives"] & (rows["word"].str.len() == length - more)]
-                if not len(visitors):
-                    continue
-                asked = encode(visitors)
-                for a, b in within(points, letter_counts(asked), 2 - more):
-                    for i, j in zip(a.tolist(), b.tolist()):
-                        if one_edit(asked[i], members[j]):
-                            found.append((visitors["word"].iat[i], lives["word"].iat[j], lives["n"].iat[j]))
-                            if more:   # words of one length find each other from both sides
-                                found.append((lives["word"].iat[j], visitors["word"].iat[i], visitors["n"].iat[i]))
-        return pd.DataFrame(found, columns=["word", "near", "near_n"]).astype({"near_n": "int64"})
+                places = np.flatnonzero(lengths == length - more)   # with the box's own words, which come first
+                asked = [encoded[i] for i in places]
+                asked_letters = np.frombuffer(b"".join(asked), np.uint8).reshape(-1, length - more)
+                for a, b in within(points, letter_counts(asked), 2 - more) if asked else ():
+                    near = one_edit(asked_letters[a], letters[b]) & ((places[a] >= n_lives) | (places[a] < b))
+                    one, other = places[a[near]], b[near]
+                    found += [(one, other), (other, one)]
+        if not found:
+            return pd.DataFrame(columns=columns)
+        one, other = (np.concatenate(side) for side in zip(*found))
+        return pd.DataFrame(dict(zip(columns, (words[one], words[other], counts[other]))))
 
     dealt = words.select("word", "n").mapInPandas(deal, "word string, n long, length int, box long, lives boolean")
-    return dealt.groupBy("length", "box").applyInPandas(compare, "word string, near string, near_n long")
+    # few bytes but much work: Spark would put all boxes into one task
+    return dealt.repartition(len(fitted) // 4 + 1, "length", "box").groupBy("length", "box").applyInPandas(compare, "word string, near string, near_n long")
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
