@@ -46,7 +46,7 @@ from carebook.llm.shared import read, written
 
 RUN_WORDS = 3
 LINK_PERCENT = 85
-KEPT = 128
+KEPT = 256
 MISSED = 1e-12
 
 _SPACE = np.zeros(256, bool)
