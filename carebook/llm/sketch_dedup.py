@@ -7,15 +7,15 @@ document of each group is kept.
 One hash function orders all runs; a set's sketch is its ``KEPT`` smallest hash values, or
 all of them in a small set. Linked sets have most values of their sketches in common:
 ``least_shared`` tells how many at least, with a chance under ``MISSED`` of fewer for a pair at
-exactly 85 % (sets whose sketch is complete can't miss). The work goes in three steps:
+exactly 85 % (sets whose sketch is complete can't miss). The work goes in four steps:
 
-1. Inverted lists tell how many sets retain each value. Values that one set alone retains
-   link nothing, so a set without enough shared values is done: most texts leave here,
-   also those that merely quote a common passage.
-2. Of the others, only the lists of a set's least frequent shared values are read, so many that two
-   linked sets meet in one. The smallest values of both sketches together then
-   estimate the overlap, and pairs clearly below 85 % go.
-3. The full sets of the remaining pairs are compared exactly.
+1. Inverted lists over the ``SCREENED`` smallest values tell how many sets retain each. Values
+   that one set alone retains link nothing, so a set without enough shared values is
+   done: most texts leave here, also those that merely quote a common passage.
+2. The others do the same again with whole sketches. Of what is left, only the lists of a set's least
+   frequent shared values are read, so many that two linked sets meet in one.
+3. The smallest values of both sketches together estimate the overlap, and pairs clearly below 85 % go.
+4. The full sets of the remaining pairs are compared exactly.
 
 To keep a large group from giving all its pairs, each list first compares its most typical
 set, the one with the smallest share of values of its own, with the others; then only sets still in
@@ -47,6 +47,7 @@ from carebook.llm.shared import read, written
 RUN_WORDS = 3
 LINK_PERCENT = 85
 KEPT = 256
+SCREENED = 64
 MISSED = 1e-12
 
 _SPACE = np.zeros(256, bool)
@@ -54,7 +55,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PLACES = mix(np.arange(101, 101 + RUN_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
-def least_shared(kept: int = KEPT) -> int:
+def least_shared(kept: int) -> int:
     """How many of the ``kept`` smallest values of a union linked sets both have, but for a chance of ``MISSED``."""
     share, chance, n = LINK_PERCENT / 100, 0.0, 0
     while True:
@@ -64,7 +65,7 @@ def least_shared(kept: int = KEPT) -> int:
         n += 1
 
 
-LEAST_SHARED = least_shared()
+LEAST_SHARED = {kept: least_shared(kept) for kept in (SCREENED, KEPT)}
 
 
 def word_runs(text: str | None) -> np.ndarray:
@@ -88,7 +89,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             runs = word_runs(text.as_py())
             sizes.append(len(runs))
             nodes.append(int(np.sum(mix(runs ^ np.uint64(0x2545F4914F6CDD1D)), dtype=np.uint64).astype(np.int64)))
-            sketches.append(runs[:KEPT].tobytes())
+            sketches.append(runs[:SCREENED].tobytes())
         yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                pa.array(sketches, pa.binary())], names=["doc_id", "text_key", "size", "node", "sketch"])
 
@@ -109,7 +110,7 @@ def likely(a: pd.Series, b: pd.Series) -> pd.Series:
         union, times = np.unique(np.concatenate((x, y)), return_counts=True)
         shared = int(np.count_nonzero(times[:KEPT] == 2))
         complete = len(x) < KEPT and len(y) < KEPT
-        out.append(100 * shared >= LINK_PERCENT * len(union) if complete and len(union) <= KEPT else shared >= LEAST_SHARED)
+        out.append(100 * shared >= LINK_PERCENT * len(union) if complete and len(union) <= KEPT else shared >= LEAST_SHARED[KEPT])
     return pd.Series(out, dtype=bool)
 
 
@@ -129,20 +130,27 @@ def run_bytes(text: pd.Series) -> pd.Series:
     return pd.Series([word_runs(t).tobytes() for t in text], dtype=object)
 
 
-def listed(nodes: DataFrame) -> DataFrame:
-    """``node``, ``value`` and ``own`` for the inverted lists in which linked sets are sure to meet.
+def shared_values(sets: DataFrame, kept: int) -> DataFrame:
+    """Sets of ``sets`` (``node``, ``size``, ``sketch`` of ``kept`` values) that retain enough values which others retain too.
 
-    ``own`` is the share of a set's sketch that no other set retains.
+    ``shared`` lists these values, the rarest first; ``needed`` of them at least are common to linked sets.
     """
-    values = nodes.select("node", "sketch").mapInPandas(_values, "node long, value long")
+    values = sets.select("node", "sketch").mapInPandas(_values, "node long, value long")
     several = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-    kept = F.least(F.col("size"), F.lit(KEPT))
-    # a set this small is compared whole with any partner; larger ones may meet a cut sketch
-    needed = F.when(100 * F.col("size") <= LINK_PERCENT * KEPT, F.ceil(LINK_PERCENT * F.col("size") / 100)).otherwise(LEAST_SHARED)
+    # a set this small has a complete sketch, and so have its partners; larger ones may meet a cut sketch
+    needed = F.when(100 * F.col("size") <= LINK_PERCENT * kept, F.ceil(LINK_PERCENT * F.col("size") / 100)).otherwise(LEAST_SHARED[kept])
     shared = values.join(several, "value").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("n", "value"))).alias("shared"))
-    enough = shared.join(nodes.select("node", kept.alias("kept"), needed.cast("int").alias("needed")), "node").filter(F.size("shared") >= F.col("needed"))
-    return enough.select("node", (1 - F.size("shared") / F.col("kept")).alias("own"),
-                         F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("s")).select("node", "own", "s.value")
+    return shared.join(sets.select("node", "size", needed.cast("int").alias("needed")), "node").filter(F.size("shared") >= F.col("needed"))
+
+
+def listed(sets: DataFrame) -> DataFrame:
+    """``node``, ``size``, ``own`` and ``value`` for the inverted lists in which linked sets are sure to meet.
+
+    ``own`` is the share of a set's sketch that no other set retains.
+    """
+    found = shared_values(sets, KEPT)
+    return found.select("node", "size", (1 - F.size("shared") / F.least("size", F.lit(KEPT))).alias("own"),
+                        F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("s")).select("node", "size", "own", "s.value")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,15 +173,16 @@ def grouped(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     base = written(docs.mapInArrow(_sketched, "doc_id long, text_key long, size long, node long, sketch binary"))
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")   # rows with an id come first
-    nodes = written(base.filter("size > 0").groupBy("node").agg(F.min(row).alias("stands"), F.first("size").alias("size"),
-                                                                F.first("sketch").alias("sketch")))
-    lists = written(listed(nodes).join(nodes.select("node", "size"), "node"))
+    copies = base.filter("size > 0").groupBy("node")
+    nodes = written(copies.agg(F.min(row).alias("stands"), F.first("size").alias("size")))
+    screened = shared_values(copies.agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")), SCREENED).select("node")
 
-    # the full sets of all nodes in the lists, from one document each
-    wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi")
-    chosen = wanted.select("node", "size", "sketch", F.col("stands.doc_id").alias("id"), F.col("stands.text_key").alias("key"))
+    # the full sets of all nodes that may have a partner, from one document each
+    chosen = nodes.join(screened, "node").select("node", "size", F.col("stands.doc_id").alias("id"), F.col("stands.text_key").alias("key"))
     sets = written(docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-                   .dropDuplicates(["node"]).select("node", "sketch", run_bytes("text").alias("runs")))
+                   .dropDuplicates(["node"]).select("node", "size", run_bytes("text").alias("runs"))
+                   .withColumn("sketch", F.substring("runs", 1, 8 * KEPT)))
+    lists = written(listed(sets))
 
     # each list's most typical node against the others
     typical = lists.groupBy("value").agg(F.min(F.struct("own", "node", "size")).alias("t"))
