@@ -415,7 +415,7 @@ def register_series_in_days(spark: SparkSession, source: str, start=dt.date(2012
     """The cells of the ART register on each date every ``every_days`` days from ``start`` to ``end``."""
     from carebook.plans import registers
     dates = [start + dt.timedelta(days=n) for n in range(0, (end - start).days + 1, every_days)]
-    series = registers.register_series(load_tables(spark, source), registers.art_register, dates)
+    series = registers.register_series(load_tables(spark, source), registers.ART, dates)
     return registers.register_cells(series, registers.ART.labels, ["as_of", "facility_id", "row_no"])
 
 
@@ -435,8 +435,7 @@ def register_series(spark: SparkSession, source: str, start=dt.date(2011, 7, 1),
                     every_months: int = 6) -> DataFrame:
     """The ART register for each facility and each date every ``every_months`` from ``start`` to ``end``, in one run."""
     from carebook.plans import registers
-    return registers.register_series(load_tables(spark, source), registers.art_register,
-                                     series_dates(start, end, every_months))
+    return registers.register_series(load_tables(spark, source), registers.ART, series_dates(start, end, every_months))
 
 
 def milestone_tb_status(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, month: int = 6) -> DataFrame:
@@ -645,7 +644,7 @@ def read_register_csv(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, pat
     if path is None:
         path = output_folder(spark, "registers")
         write_register_csv(spark, source, as_of, path).collect()
-    return read_csv(spark, path, registers.PRE_ART.labels)
+    return read_csv(spark, path, registers.PRE_ART.labels, PRE_ART_REPORT, as_of)
 
 
 def export_cohort_members(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
@@ -663,9 +662,8 @@ def build_register(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> Dat
     """A user-defined register: the active-in-care cohort with name, sex, enrollment, last visit and outcome."""
     from carebook.plans import registers
     t, enr = _enrolled(spark, source)
-    return registers.build_register(
-        registers.RegisterContext(t=t, enrollment=enr, cohort=cohorts.active_in_care_cohort(t, enr, as_of),
-                                  as_of=as_of), registers.CARE_SUMMARY)
+    cohort = cohorts.active_in_care_cohort(t, enr, as_of).withColumn("as_of", F.lit(as_of))
+    return registers.build_register(registers.RegisterContext(t, enr, cohort, [as_of]), registers.CARE_SUMMARY).drop("as_of")
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {

@@ -8,6 +8,9 @@ leading part defines buckets (a day, a month), rows are numbered within
 bucket sizes before it, computed over a small per-bucket count table. Each
 window task then holds one bucket, not one group.
 
+``number_rows_ranged`` needs no buckets: rows are dealt by ranges of the order
+itself, so any sort works and no group sits in one task.
+
 The order must be total (end it with a unique id) so numbers do not depend
 on input order.
 """
@@ -19,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebook.session import materialize
+
 
 def number_rows(df: DataFrame, partition: Sequence[str | Column], order: Sequence[Column],
                 name: str = "row_no") -> DataFrame:
@@ -52,3 +57,19 @@ def number_rows_split(df: DataFrame, partition: Sequence[str], buckets: Sequence
     joined = numbered.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("_off") + F.col("_local")).cast("int").alias(name))
+
+
+def number_rows_ranged(df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "row_no") -> DataFrame:
+    """``number_rows`` for any order, range by range.
+
+    Spark deals the rows by ranges of (partition, order); each range is numbered alone, after the rows of
+    its group in earlier ranges. The dealt rows are kept, since another sample would draw other ranges.
+    """
+    dealt = materialize(df.repartitionByRange(*[F.col(c).asc() for c in partition], *order)
+                        .withColumn("_range", F.spark_partition_id()))
+    sizes = dealt.groupBy(*partition, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*partition, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*partition, "_range").orderBy(*order))
+    return (dealt.withColumn("_local", local).join(offsets, [*partition, "_range"])
+            .select(*df.columns, (F.col("_off") + F.col("_local")).cast("int").alias(name)))

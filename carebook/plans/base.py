@@ -7,12 +7,14 @@ obs; aggregates that are idempotent (min, max, bit_or, sets) skip that step.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
+from carebook.functions.dates import as_of_ts
 from carebook.sources.tables import Tables
 
 # Dimension tables are broadcast only after their row count is checked.
@@ -102,3 +104,9 @@ def facility_sites(t: Tables) -> DataFrame:
 
 def facilities(t: Tables) -> DataFrame:
     return broadcast_if_small(t.facility.select("facility_id", "code", "retired", "name"))
+
+
+def on_dates(rows: DataFrame, since: Column, dates: Sequence[dt.date]) -> DataFrame:
+    """Each row once per date, as ``as_of``, from the first date at or after ``since``; a null time gives no rows."""
+    days = F.array(*[F.lit(d) for d in sorted(set(dates))])
+    return rows.withColumn("as_of", F.explode(F.filter(days, lambda d: as_of_ts(d) >= since)))

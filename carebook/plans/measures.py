@@ -7,13 +7,16 @@ costs one partial row per input partition.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, ENTRY_POINT_NAMES, Codes
 from carebook.functions.dates import as_of_ts, decimal_age, format_day, full_months
 from carebook.operators.latest import first_per_key, last_per_key
-from carebook.plans.base import broadcast_if_small, facility_sites, live, obs_where
+from carebook.plans.base import broadcast_if_small, facility_sites, live, obs_where, on_dates
 from carebook.sources.tables import Tables
 
 
@@ -71,6 +74,20 @@ def inh_start_dates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
                          F.col("obs_datetime"))
 
 
+def treatment_start_dates(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per person, sorted distinct start times of cotrimoxazole, isoniazid and TB treatment, in one pass over obs."""
+    def coded(questions, answer) -> Column:
+        return F.when(F.col("concept_id").isin(list(questions)) & (F.col("value_coded") == answer), F.col("obs_datetime"))
+
+    times = {"ctx_dates": coded(codes.ctx_started[:1], codes.ctx_started[1]), "inh_dates": coded(codes.inh_questions, codes.inh_answer),
+             "tb_dates": F.coalesce(F.when(F.col("concept_id") == codes.tb_start_date_question, F.col("value_datetime")),
+                                    coded(codes.tb_treatment_started[:1], codes.tb_treatment_started[1]))}
+    concepts = {codes.ctx_started[0], *codes.inh_questions, codes.tb_start_date_question, codes.tb_treatment_started[0]}
+    found = obs_where(t, concepts=sorted(concepts)).select("person_id", *[time.alias(name) for name, time in times.items()])
+    return (found.filter(F.coalesce(*times).isNotNull()).groupBy("person_id")
+            .agg(*[F.sort_array(F.collect_set(name)).alias(name) for name in times]))
+
+
 def attribute_columns(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Per person row: current entry point, phone and TB registration number (latest live value)."""
     kinds = {"entry_point": codes.entry_point_attribute, "phone": codes.phone_attribute,
@@ -98,19 +115,19 @@ def tb_treatment_starts(t: Tables, codes: Codes = DEFAULT_CODES) -> DataFrame:
 
 
 def death_records(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Every evidence of death with its time ``d``: obs (any date), death visits and the person record."""
+    """Every evidence of death with its time ``d``: obs (``noted``, any date), death visits and the person record."""
     cut = as_of_ts(as_of)
     coded = F.lit(False)
     for q, a in codes.death_coded:
         coded = coded | ((F.col("concept_id") == q) & (F.col("value_coded") == a))
     concepts = list(codes.death_questions) + [q for q, _ in codes.death_coded]
     obs = obs_where(t, F.col("concept_id").isin(list(codes.death_questions)) | coded, concepts).select(
-        "person_id", F.col("obs_datetime").alias("d"))
+        "person_id", F.col("obs_datetime").alias("d"), F.lit(True).alias("noted"))
     enc = live(t.encounter).filter((F.col("encounter_type") == codes.death_report_encounter_type)
                                    & (F.col("encounter_datetime") <= cut)).select(
-        F.col("patient_id").alias("person_id"), F.col("encounter_datetime").alias("d"))
+        F.col("patient_id").alias("person_id"), F.col("encounter_datetime").alias("d"), F.lit(False).alias("noted"))
     per = t.person.filter(F.col("dead") & (F.col("death_date") <= cut)).select(
-        "person_id", F.col("death_date").alias("d"))
+        "person_id", F.col("death_date").alias("d"), F.lit(False).alias("noted"))
     return obs.unionByName(enc).unionByName(per)
 
 
@@ -156,14 +173,42 @@ def care_outcome(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
         F.bool_or(is_rtc).alias("has_rtc"))
     death = death_date(t, as_of, codes)
     df = (facts.join(last_visit, "person_id", "full").join(death, "person_id", "full"))
-    df = df.withColumn("outcome", outcome_at(cut, codes))
+    return with_outcome_cell(df.withColumn("outcome", outcome_at(cut, codes)).filter(F.col("outcome").isNotNull()), ["person_id"], codes)
+
+
+def with_outcome_cell(df: DataFrame, keys: Sequence[str], codes: Codes) -> DataFrame:
+    """The outcome with the date of the fact that settled it, and both as register text."""
     df = df.select(
-        "person_id", "outcome",
+        *keys, "outcome",
         F.when(F.col("outcome") == "Dead", F.col("death_date")).when(F.col("outcome") == "TO", F.col("transfer"))
         .when(F.col("outcome") == "LTFU", F.timestamp_add("DAY", F.lit(codes.ltfu_grace_days), expected_return(codes)))
         .alias("outcome_date"))
-    return (df.filter(F.col("outcome").isNotNull())
-            .withColumn("cell", F.concat(F.col("outcome"), F.lit("\n"), format_day(F.col("outcome_date")))))
+    return df.withColumn("cell", F.concat(F.col("outcome"), F.lit("\n"), format_day(F.col("outcome_date"))))
+
+
+def outcomes_on_dates(t: Tables, people: DataFrame, dates: Sequence[dt.date], codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """``care_outcome`` of each ``(as_of, person_id)`` in ``people``, for dates among ``dates``; null without one.
+
+    Return dates and deaths noted in obs count whenever they were recorded; visits, transfers,
+    death visits and the person record count up to each date.
+    """
+    last, (tq, ta) = max(dates), codes.transfer_out
+    obs = obs_where(t, concepts=[tq, *codes.return_visit_questions])
+    returns = F.col("concept_id").isin(list(codes.return_visit_questions))
+    facts = (obs.filter(returns).select("person_id", F.col("value_datetime").alias("rtc"), F.lit(True).alias("has_rtc"))
+             .unionByName(death_records(t, last, codes), allowMissingColumns=True).groupBy("person_id")
+             .agg(F.max("rtc").alias("rtc_value"), F.max("has_rtc").alias("has_rtc"),
+                  F.min(F.when(F.col("noted"), F.col("d"))).alias("noted_death"), F.min(F.when(~F.col("noted"), F.col("d"))).alias("other_death")))
+    moves = care_visits(t, last, codes).unionByName(
+        obs.filter((F.col("concept_id") == tq) & (F.col("value_coded") == ta)).select("person_id", F.col("obs_datetime").alias("left")),
+        allowMissingColumns=True)
+    dated = on_dates(moves, F.coalesce("encounter_datetime", "left"), dates).groupBy("as_of", "person_id").agg(
+        F.max("encounter_datetime").alias("last_visit"), F.max("left").alias("transfer"))
+    at = as_of_ts(F.col("as_of"))
+    df = (people.select("as_of", "person_id").distinct().join(facts, "person_id", "left").join(dated, ["as_of", "person_id"], "left")
+          .withColumn("death_date", F.least("noted_death", F.when(F.col("other_death") <= at, F.col("other_death"))))
+          .withColumn("outcome", outcome_at(at, codes)))
+    return with_outcome_cell(df, ["as_of", "person_id"], codes)
 
 
 def patient_ages(t: Tables, enrollment: DataFrame, as_of) -> DataFrame:

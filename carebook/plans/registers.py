@@ -1,18 +1,19 @@
-"""Row-per-patient registers for every facility at once.
-
-A register is a cohort ``(facility_id, person_id)`` plus an ordered list of
-labeled columns. Each column names a *source* (a DataFrame keyed by person,
-or by facility and person) and an expression over that source's columns.
-Sources are computed once and joined to the cohort once each, however many
-columns read them; facility-keyed sources are joined first, then the
-person-keyed ones, so the person-keyed joins share one partitioning.
+"""Row-per-patient registers for every facility and every asked date at once.
+
+A register is a cohort of ``(as_of, facility_id, person_id)`` rows plus an ordered list of
+labeled columns. The narrow cohort is numbered first; then each *source* of
+column values is joined once, however many columns read it. A source has one
+row per person, or per date and person where the answer depends on the date in more than
+a comparison. Facts that only have to be known by a date, such as the first WHO
+stage, come with their time, and the column compares it with the row's ``as_of``.
+So one plan answers any number of dates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,30 +21,27 @@ from pyspark.sql import functions as F
 from carebook.config import DEFAULT_CODES, Codes
 from carebook.functions import render
 from carebook.functions.dates import as_of_ts, decimal_age
-from carebook.operators.numbering import number_rows, number_rows_split
-from carebook.plans import cohorts, enrollment as enrollment_plan, followup, measures, pregnancy, serials, temporal
-from carebook.plans.base import broadcast_if_small, facility_sites
+from carebook.operators.intervals import pair_intervals
+from carebook.operators.numbering import number_rows_ranged
+from carebook.plans import cohorts, enrollment as enrollment_plan, measures, membership, pregnancy, temporal
+from carebook.plans.base import broadcast_if_small, facility_sites, live, obs_where, on_dates
+from carebook.session import materialize
 from carebook.sources.tables import Tables
 
 SourceFn = Callable[["RegisterContext"], DataFrame]
+KEYS = ("as_of", "facility_id", "person_id")
 
 
 @dataclass
 class RegisterContext:
-    """Inputs shared by every source of one register build."""
+    """Inputs shared by every source of one register build. ``cohort`` may carry further columns that cells or the order use."""
 
     t: Tables
     enrollment: DataFrame
     cohort: DataFrame
-    as_of: object
+    dates: Sequence[dt.date]
     codes: Codes = DEFAULT_CODES
     sites: DataFrame | None = None
-    _cache: dict = field(default_factory=dict)
-
-    def source(self, name: str, fn: SourceFn) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = fn(self)
-        return self._cache[name]
 
 
 @dataclass(frozen=True)
@@ -55,16 +53,16 @@ class RegisterColumn:
 
 @dataclass
 class RegisterSpec:
-    """Labeled columns in order, their sources, and the row order within a facility."""
+    """Labeled columns in order, their sources, and the row order within a facility.
+
+    ``order`` may be any sort that ends in a unique column; ``order_sources`` names the sources it reads.
+    """
 
     name: str
     columns: Sequence[RegisterColumn]
     sources: dict[str, SourceFn]
     order: Callable[[], list[Column]]
-    facility_sources: frozenset = frozenset()
-    # leading part of ``order`` as (name, expression, sort order) buckets, so a
-    # large facility is numbered bucket by bucket rather than in one task
-    buckets: Callable[[], list] | None = None
+    order_sources: Sequence[str] = field(default=())
 
     @property
     def labels(self) -> list[str]:
@@ -72,22 +70,18 @@ class RegisterSpec:
 
 
 def build_register(ctx: RegisterContext, spec: RegisterSpec) -> DataFrame:
-    """``(facility_id, row_no, <labels...>)``: one row per cohort member, numbered in register order."""
-    df = ctx.cohort
-    used = []
-    for c in spec.columns:
-        if c.source is not None and c.source not in used:
-            used.append(c.source)
-    ordered = [s for s in used if s in spec.facility_sources] + [s for s in used if s not in spec.facility_sources]
-    for name in ordered:
-        src = ctx.source(name, spec.sources[name])
-        keys = ["facility_id", "person_id"] if name in spec.facility_sources else ["person_id"]
-        df = df.join(src, keys, "left")
-    if spec.buckets is None:
-        df = number_rows(df, ["facility_id"], spec.order())
-    else:
-        df = number_rows_split(df, ["facility_id"], spec.buckets(), spec.order())
-    return df.select("facility_id", "row_no", *[c.value().alias(c.label) for c in spec.columns])
+    """``(as_of, facility_id, row_no, <labels...>)``: one row per cohort member and date, numbered in register order."""
+    def joined(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        for name in names:
+            source = spec.sources[name](ctx)
+            rows = rows.join(source, [k for k in KEYS if k in source.columns], "left")
+        return rows
+
+    rows = number_rows_ranged(joined(ctx.cohort, spec.order_sources), ["as_of", "facility_id"], spec.order())
+    ctx = replace(ctx, cohort=rows)
+    used = dict.fromkeys(c.source for c in spec.columns if c.source is not None and c.source not in spec.order_sources)
+    rows = joined(rows, list(used))
+    return rows.select("as_of", "facility_id", "row_no", *[c.value().alias(c.label) for c in spec.columns])
 
 
 def register_cells(register: DataFrame, labels: Sequence[str], keys: Sequence[str] = ("facility_id", "row_no")) -> DataFrame:
@@ -102,61 +96,66 @@ def day(c: str) -> Callable[[], Column]:
     return lambda: F.date_format(F.col(c), render.DAY_PATTERN)
 
 
+MOMENT = "yyyy-MM-dd HH:mm:ss"
+
+
 def moment(c: str) -> Callable[[], Column]:
-    return lambda: F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+    return lambda: F.date_format(F.col(c), MOMENT)
 
 
 def text(c: str) -> Callable[[], Column]:
     return lambda: F.col(c).cast("string")
 
 
-# ------------------------------------------------------------------ shared sources
+def cut() -> Column:
+    return as_of_ts(F.col("as_of"))
 
-def _enr(ctx):
-    return ctx.enrollment.select(F.col("patient_id").alias("person_id"), "enrollment_date", "enrollment_location_id",
-                                 "first_arv_date")
 
+def known(value: Column, at: str) -> Column:
+    """``value`` if it was there by the row's date."""
+    return F.when(F.col(at) <= cut(), value)
 
-def _ids(ctx):
-    return measures.identifier_columns(ctx.t, ctx.codes).withColumnRenamed("patient_id", "person_id")
 
+# ------------------------------------------------------------------ shared sources
 
-def _demo(ctx):
-    return measures.demographics(ctx.t)
+def _enrolled(ctx):
+    return ctx.enrollment.select(F.col("patient_id").alias("person_id"), F.col("enrollment_date").alias("enrolled_at"), "first_arv_date")
 
 
-def _art_start(ctx):
-    return serials.art_start_date(ctx.enrollment, ctx.as_of).withColumnRenamed("patient_id", "person_id")
+def _people(ctx):
+    """Name, birthdate and sex; identifiers; phone, TB registration and entry point; each from one aggregate."""
+    ids = measures.identifier_columns(ctx.t, ctx.codes).withColumnRenamed("patient_id", "person_id")
+    people = measures.demographics(ctx.t).drop("person_address_id")
+    return people.join(ids, "person_id", "left").join(measures.attribute_columns(ctx.t, ctx.codes), "person_id", "left")
 
 
 def _eligibility(ctx):
-    start = serials.art_start_date(ctx.enrollment, ctx.as_of)
-    e = temporal.art_eligibility(ctx.t, start, ctx.as_of, ctx.codes)
-    reason, when = render.eligibility_cells(F.col("reason"), F.col("evidence"), F.col("eligibility_date"))
-    return e.select("person_id", reason.alias("elig_reason"), when.alias("elig_date"))
+    return temporal.first_eligible(ctx.t, max(ctx.dates), ctx.codes)
 
 
 def _pregnancies(ctx):
-    preg = pregnancy.pregnancy_episode_due_dates(pregnancy.pregnancy_episodes(ctx.t, ctx.codes), ctx.as_of)
-    return preg.select("person_id", render.date_list_cell(F.col("due_dates"), render.DAY_PATTERN)
-                       .alias("pregnancies"))
+    """Per person the visit days of numbered pregnancies, by date; a register reads those before its own date."""
+    rows = pregnancy.pregnancy_episodes(ctx.t, ctx.codes).filter("episode > 0")
+    return rows.groupBy("person_id").agg(F.array_sort(F.collect_list(F.struct("pregnancy_date", "episode", "due_date"))).alias("pregnancy_days"))
 
 
-# ------------------------------------------------------------------ pre-ART register
+def pregnancies_cell() -> Column:
+    """The due date last given in each pregnancy seen before the row's date, repeats removed."""
+    days = F.filter("pregnancy_days", lambda d: d["pregnancy_date"] < cut())
+    due = F.transform(F.array_distinct(F.transform(days, lambda d: d["episode"])),
+                      lambda e: F.element_at(F.filter(days, lambda d: d["episode"] == e), -1)["due_date"])
+    return render.date_list_cell(F.array_distinct(due), render.DAY_PATTERN)
 
-def _pre_art_status(ctx):
-    status = cohorts.transfer_status(ctx.t, ctx.cohort, ctx.enrollment, ctx.as_of, ctx.sites)
-    serial = serials.pre_art_serial(ctx.t, ctx.cohort, ctx.codes)
-    return status.join(serial, ["facility_id", "person_id"])
 
+def eligibility_reason() -> Column:
+    return known(render.eligibility_cells(F.col("reason"), F.col("evidence"), F.col("eligible_at"))[0], "eligible_at")
 
-def _first_at_facility(ctx):
-    return measures.first_encounter_at_facility(ctx.t, ctx.as_of, ctx.sites).select(
-        "facility_id", "person_id", F.col("encounter_datetime").alias("first_at_facility"))
 
+# ------------------------------------------------------------------ pre-ART register
 
-def _ages(ctx):
-    return measures.patient_ages(ctx.t, ctx.enrollment, ctx.as_of)
+def _first_at_facility(ctx):
+    return measures.first_encounter_at_facility(ctx.t, max(ctx.dates), ctx.sites).select(
+        "facility_id", "person_id", F.col("encounter_datetime").alias("first_at_facility"))
 
 
 def _entry(ctx):
@@ -164,75 +163,84 @@ def _entry(ctx):
 
 
 def _intervals(ctx):
-    cells = render.render_intervals(temporal.medication_intervals(ctx.t, ctx.as_of, ctx.codes))
-    return (cells.groupBy("person_id").pivot("drug", ["CTX", "FLUCONAZOLE", "TB"]).agg(F.first("cell"))
-            .withColumnRenamed("CTX", "ctx_cell").withColumnRenamed("FLUCONAZOLE", "flu_cell")
-            .withColumnRenamed("TB", "tb_cell"))
+    events = temporal.medication_events(ctx.t, ctx.codes)
+    pairs = pair_intervals(on_dates(events, F.col("time"), ctx.dates), ["as_of", "person_id", "drug"])
+    cells = render.render_intervals(pairs, ("as_of", "person_id", "drug"))
+    return cells.groupBy("as_of", "person_id").agg(*[F.max(F.when(F.col("drug") == drug, F.col("cell"))).alias(name) for drug, name in
+                                                     (("CTX", "ctx_cell"), ("FLUCONAZOLE", "flu_cell"), ("TB", "tb_cell"))])
 
 
 def _outcome(ctx):
-    return measures.care_outcome(ctx.t, ctx.as_of, ctx.codes).select("person_id", F.col("cell").alias("outcome_cell"))
+    outcomes = measures.outcomes_on_dates(ctx.t, ctx.cohort, ctx.dates, ctx.codes)
+    return outcomes.select("as_of", "person_id", F.col("cell").alias("outcome_cell"))
 
 
 def _first_who(ctx):
-    first = measures.first_who_stage(ctx.t, ctx.as_of, ctx.codes)
-    return first.select("person_id", render.who_stage_cell(F.col("value_coded"), F.col("obs_datetime"), ctx.codes)
-                        .alias("who_cell"))
+    return measures.first_who_stage(ctx.t, max(ctx.dates), ctx.codes).select(
+        "person_id", F.col("value_coded").alias("first_who"), F.col("obs_datetime").alias("first_who_at"))
 
 
-def _last_visit(ctx):
-    return measures.last_hiv_encounter(ctx.t, ctx.as_of, ctx.codes).select(
-        F.col("patient_id").alias("person_id"), F.col("encounter_datetime").alias("last_visit"),
-        F.col("location_name").alias("last_visit_site"))
+def _visits(ctx):
+    """The latest HIV visit with its site, and the latest return date given, by each date."""
+    names = broadcast_if_small(ctx.t.care_location.select("location_id", F.col("name").alias("last_visit_site")))
+    hiv = live(ctx.t.encounter).filter(F.col("encounter_type").isin(list(ctx.codes.hiv_encounter_types))).join(names, "location_id")
+    last = on_dates(hiv, F.col("encounter_datetime"), ctx.dates).groupBy("as_of", F.col("patient_id").alias("person_id")).agg(
+        F.max_by(F.struct(F.col("encounter_datetime").alias("last_visit"), "last_visit_site"),
+                 F.struct("encounter_datetime", "encounter_id")).alias("v"))
+    return last.select("as_of", "person_id", "v.*")
 
 
-def _last_rtc(ctx):
-    return measures.last_return_date(ctx.t, ctx.as_of, ctx.codes)
+def _returns(ctx):
+    visits = ctx.t.encounter.filter(F.col("encounter_type").isin(list(ctx.codes.visit_encounter_types))).select("encounter_id")
+    obs = obs_where(ctx.t, concepts=ctx.codes.return_visit_questions).join(visits, "encounter_id", "left_semi")
+    return on_dates(obs, F.col("obs_datetime"), ctx.dates).groupBy("as_of", "person_id").agg(
+        F.max_by("value_datetime", F.struct("obs_datetime", "obs_id")).alias("return_date"))
 
 
 PRE_ART_SOURCES: dict[str, SourceFn] = {
-    "status": _pre_art_status, "first_at_facility": _first_at_facility, "enrollment": _enr, "ids": _ids,
-    "demo": _demo, "ages": _ages, "entry": _entry, "intervals": _intervals, "pregnancies": _pregnancies,
-    "outcome": _outcome, "who": _first_who, "eligibility": _eligibility, "art_start": _art_start,
-    "last_visit": _last_visit, "rtc": _last_rtc,
+    "first_at_facility": _first_at_facility, "enrolled": _enrolled, "people": _people, "entry": _entry, "who": _first_who,
+    "eligibility": _eligibility, "pregnancies": _pregnancies, "intervals": _intervals, "outcome": _outcome,
+    "visits": _visits, "returns": _returns,
 }
 
 PRE_ART_COLUMNS = [
     RegisterColumn("Person ID", None, text("person_id")),
-    RegisterColumn("Serial Number", "status", text("serial")),
-    RegisterColumn("Date Chronic HIV Care Started", "enrollment", moment("enrollment_date")),
-    RegisterColumn("First Encounter Date At Facility", "first_at_facility", moment("first_at_facility")),
-    RegisterColumn("Unique Patient Number", "ids", text("ccc_number")),
-    RegisterColumn("Universal ID", "ids", text("universal_id")),
-    RegisterColumn("Medical Record Number", "ids", text("medical_record_number")),
-    RegisterColumn("Name", "demo", text("name")),
-    RegisterColumn("Date of Birth", "demo", day("birthdate")),
-    RegisterColumn("Age at Enrollment", "ages", lambda: F.format_number(F.col("age_at_enrollment"), 2)),
-    RegisterColumn("Sex", "demo", text("gender")),
+    RegisterColumn("Serial Number", None, text("serial")),
+    RegisterColumn("Date Chronic HIV Care Started", None, moment("enrollment_date")),
+    RegisterColumn("First Encounter Date At Facility", "first_at_facility",
+                   lambda: F.date_format(known(F.col("first_at_facility"), "first_at_facility"), MOMENT)),
+    RegisterColumn("Unique Patient Number", "people", text("ccc_number")),
+    RegisterColumn("Universal ID", "people", text("universal_id")),
+    RegisterColumn("Medical Record Number", "people", text("medical_record_number")),
+    RegisterColumn("Name", "people", text("name")),
+    RegisterColumn("Date of Birth", "people", day("birthdate")),
+    RegisterColumn("Age at Enrollment", "people",
+                   lambda: F.format_number(decimal_age(F.col("birthdate"), F.col("enrollment_date")), 2)),
+    RegisterColumn("Sex", "people", text("gender")),
     RegisterColumn("Entry Point", "entry", text("entry_label")),
-    RegisterColumn("Confirmed HIV Date", "enrollment", moment("enrollment_date")),
+    RegisterColumn("Confirmed HIV Date", None, moment("enrollment_date")),
     RegisterColumn("CTX Start Stop Date", "intervals", text("ctx_cell")),
     RegisterColumn("Fluconazole Start Stop Date", "intervals", text("flu_cell")),
     RegisterColumn("TB Treatment Start Stop Date", "intervals", text("tb_cell")),
-    RegisterColumn("Pregnancy EDD and Referral", "pregnancies", text("pregnancies")),
+    RegisterColumn("Pregnancy EDD and Referral", "pregnancies", pregnancies_cell),
     RegisterColumn("LTFU TO DEAD", "outcome", text("outcome_cell")),
-    RegisterColumn("WHO Clinical Stage", "who", text("who_cell")),
-    RegisterColumn("Date Medically Eligible for ART", "eligibility", text("elig_date")),
-    RegisterColumn("Reason Medically Eligible for ART", "eligibility", text("elig_reason")),
-    RegisterColumn("Date ART Started", "art_start", moment("art_start_date")),
-    RegisterColumn("Last HIV Encounter Date", "last_visit", moment("last_visit")),
-    RegisterColumn("Last HIV Encounter Location", "last_visit", text("last_visit_site")),
-    RegisterColumn("Last Return to Clinic Date", "rtc", moment("return_date")),
-    RegisterColumn("Transfer Status", "status", text("transfer_in")),
+    RegisterColumn("WHO Clinical Stage", "who",
+                   lambda: known(render.who_stage_cell(F.col("first_who"), F.col("first_who_at")), "first_who_at")),
+    RegisterColumn("Date Medically Eligible for ART", "eligibility", lambda: F.date_format(
+        known(temporal.eligibility_date(known(F.col("first_arv_date"), "first_arv_date")), "eligible_at"), render.DAY_PATTERN)),
+    RegisterColumn("Reason Medically Eligible for ART", "eligibility", eligibility_reason),
+    RegisterColumn("Date ART Started", "enrolled",
+                   lambda: F.date_format(known(F.col("first_arv_date"), "first_arv_date"), MOMENT)),
+    RegisterColumn("Last HIV Encounter Date", "visits", moment("last_visit")),
+    RegisterColumn("Last HIV Encounter Location", "visits", text("last_visit_site")),
+    RegisterColumn("Last Return to Clinic Date", "returns", moment("return_date")),
+    RegisterColumn("Transfer Status", None, text("transfer_in")),
 ]
 
 PRE_ART = RegisterSpec(
     name="MOH 361A", columns=PRE_ART_COLUMNS, sources=PRE_ART_SOURCES,
     order=lambda: [F.col("transfer_in").asc_nulls_last(), F.col("enrollment_date").asc_nulls_last(),
-                   F.col("serial").asc_nulls_last(), F.col("person_id")],
-    facility_sources=frozenset({"status", "first_at_facility"}),
-    buckets=lambda: [("_tin", F.col("transfer_in"), F.col("_tin").asc_nulls_last()),
-                     ("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())])
+                   F.col("serial").asc_nulls_last(), F.col("person_id").asc()])
 
 
 # ------------------------------------------------------------------ ART register
@@ -240,109 +248,83 @@ PRE_ART = RegisterSpec(
 FOLLOWUP_MONTHS = (6, 12, 18, 24)
 
 
-def _art_status(ctx):
-    status = cohorts.art_transfer_status(ctx.t, ctx.cohort, ctx.enrollment, ctx.as_of, ctx.sites)
-    return serials.art_serial(status, ctx.enrollment).select("facility_id", "person_id", "transfer_in", "serial")
-
-
 def _address(ctx):
-    return followup.address_cells(ctx.t).withColumnRenamed("address", "address_cell")
-
-
-def _attrs(ctx):
-    return measures.attribute_columns(ctx.t, ctx.codes)
+    parts = ["city_village", "address4", "address5", "address6", "county_district", "state_province", "postal_code",
+             "latitude", "longitude", "country"]
+    chosen = live(ctx.t.person_address).groupBy("person_id").agg(
+        F.max_by(F.struct(*parts), F.struct("preferred", "person_address_id")).alias("a"))
+    return chosen.select("person_id", render.address_cell("a.").alias("address_cell"))
 
 
-def _age_now(ctx):
-    return ctx.t.person.select("person_id", decimal_age(F.col("birthdate"), as_of_ts(ctx.as_of)).alias("age_now"))
-
-
-def _baselines(ctx):
-    start = serials.art_start_date(ctx.enrollment, ctx.as_of)
-    c = ctx.codes
+def _measured(ctx):
+    """Values at ART start with their times, and the follow-up cells with one 'Mth n)' line per milestone."""
+    starts = ctx.enrollment.select("patient_id", F.col("first_arv_date").alias("art_start_date"))
     units = broadcast_if_small(ctx.t.concept.select("concept_id", "units", "is_numeric"))
+    found = (temporal.measurements_from_start(ctx.t, starts, FOLLOWUP_MONTHS, ctx.codes)
+             .select("person_id", "measure", "month", "milestone", "best.*").join(units, "concept_id", "left"))
+    who = render.who_stage_cell(F.col("value_coded"), None, ctx.codes)
+    number = render.measurement_cell(F.col("value_numeric"), F.col("units"), F.col("is_numeric"))
+    text_of = F.when(F.col("measure") == "who", who).when(F.col("measure") == "tb", F.col("status")).otherwise(number)
+    found = found.withColumn("text", text_of)
 
-    def winner(concepts, age_limit, name):
-        b = temporal.baseline_obs(ctx.t, start, concepts, ctx.as_of, age_limit, c).join(units, "concept_id", "left")
-        return b.select(F.col("patient_id").alias("person_id"),
-                        render.measurement_cell(F.col("value_numeric"), F.col("units"), F.col("is_numeric"))
-                        .alias(name))
-
-    who = temporal.baseline_obs(ctx.t, start, [c.who_adult_question, c.who_peds_question], ctx.as_of, codes=c)
-    who = who.select(F.col("patient_id").alias("person_id"),
-                     render.who_stage_cell(F.col("value_coded"), None, c).alias("who_base"))
-    return (who.join(winner([c.cd4_count, c.cd4_percent], None, "cd4_base"), "person_id")
-            .join(winner([c.height], 12, "height_base"), "person_id")
-            .join(winner([c.weight], 12, "weight_base"), "person_id"))
+    def at(measure: str, month: int) -> Column:
+        return (F.col("measure") == measure) & (F.col("month") == month)
 
+    def lines(measure: str, month: int) -> Column:
+        milestones = F.array_sort(F.collect_list(F.when(at(measure, month), F.struct("milestone", "text"))))
+        return F.array_join(F.transform(milestones, lambda x: F.concat(F.lit("Mth "), x["milestone"].cast("string"), F.lit(") "), x["text"])), "\n")
 
-def _ctx_inh(ctx):
-    ctx_dates = measures.ctx_start_dates(ctx.t, ctx.codes).select(
-        "person_id", render.date_list_cell(F.col("start_dates")).alias("ctx_dates"))
-    inh = measures.inh_start_dates(ctx.t, ctx.codes).select(
-        "person_id", render.date_list_cell(F.col("start_dates")).alias("inh_dates"))
-    return ctx_dates.join(inh, "person_id", "full")
+    starts = [F.max(F.when(at(m, temporal.BASELINE), F.struct("obs_datetime", "text"))).alias(f"{m}_start") for m in ("who", "cd4", "height", "weight")]
+    return found.groupBy("person_id").agg(*starts, *[lines(m, month).alias(f"m{month}_{m}") for month in FOLLOWUP_MONTHS for m in ("cd4", "weight", "tb")])
 
 
-def _tb_starts(ctx):
-    tb = measures.tb_treatment_starts(ctx.t, ctx.codes)
-    return tb.select("person_id", render.tb_treatment_cell(F.col("start_dates"), F.col("tb_registration_no"))
-                     .alias("tb_start_cell"))
+def at_start(measure: str) -> Callable[[], Column]:
+    return lambda: known(F.col(f"{measure}_start.text"), f"{measure}_start.obs_datetime")
 
 
-def _followups(ctx):
-    cells = followup_cells(ctx.t, serials.art_start_date(ctx.enrollment, ctx.as_of), ctx.codes)
-    wide = cells.groupBy("patient_id").pivot("month", list(FOLLOWUP_MONTHS)).agg(
-        F.first(F.struct("cd4_cell", "weight_cell", "tb_cell")))
-    return wide.select(F.col("patient_id").alias("person_id"),
-                       *[F.col(f"`{m}`.{c}").alias(f"m{m}_{c}") for m in FOLLOWUP_MONTHS
-                         for c in ("cd4_cell", "weight_cell", "tb_cell")])
+def _treatments(ctx):
+    return measures.treatment_start_dates(ctx.t, ctx.codes)
 
 
 ART_SOURCES: dict[str, SourceFn] = {
-    "status": _art_status, "art_start": _art_start, "ids": _ids, "demo": _demo, "age_now": _age_now,
-    "address": _address, "attrs": _attrs, "eligibility": _eligibility, "baselines": _baselines,
-    "ctx_inh": _ctx_inh, "tb_starts": _tb_starts, "pregnancies": _pregnancies, "followups": _followups,
+    "people": _people, "address": _address, "eligibility": _eligibility, "measured": _measured,
+    "treatments": _treatments, "pregnancies": _pregnancies,
 }
 
 ART_COLUMNS = [
-    RegisterColumn("Serial Number", "status", text("serial")),
+    RegisterColumn("Serial Number", None, text("serial")),
     RegisterColumn("Person ID", None, text("person_id")),
-    RegisterColumn("Date ART Started", "art_start", moment("art_start_date")),
-    RegisterColumn("Unique Patient Number", "ids", text("ccc_number")),
-    RegisterColumn("Universal ID", "ids", text("universal_id")),
-    RegisterColumn("Medical Record Number", "ids", text("medical_record_number")),
-    RegisterColumn("Name", "demo", text("name")),
-    RegisterColumn("Sex", "demo", text("gender")),
-    RegisterColumn("Date of Birth", "demo", day("birthdate")),
-    RegisterColumn("Age", "age_now", lambda: F.format_number(F.col("age_now"), 2)),
+    RegisterColumn("Date ART Started", None, moment("art_start_date")),
+    RegisterColumn("Unique Patient Number", "people", text("ccc_number")),
+    RegisterColumn("Universal ID", "people", text("universal_id")),
+    RegisterColumn("Medical Record Number", "people", text("medical_record_number")),
+    RegisterColumn("Name", "people", text("name")),
+    RegisterColumn("Sex", "people", text("gender")),
+    RegisterColumn("Date of Birth", "people", day("birthdate")),
+    RegisterColumn("Age", "people", lambda: F.format_number(decimal_age(F.col("birthdate"), cut()), 2)),
     RegisterColumn("Address", "address", text("address_cell")),
-    RegisterColumn("Phone Number", "attrs", text("phone")),
-    RegisterColumn("Reason Medically Eligible for ART", "eligibility", text("elig_reason")),
-    RegisterColumn("WHO Stage at ART Start", "baselines", text("who_base")),
-    RegisterColumn("CD4 at ART Start", "baselines", text("cd4_base")),
-    RegisterColumn("Height at ART Start", "baselines", text("height_base")),
-    RegisterColumn("Weight at ART Start", "baselines", text("weight_base")),
-    RegisterColumn("CTX Start Dates", "ctx_inh", text("ctx_dates")),
-    RegisterColumn("INH Start Dates", "ctx_inh", text("inh_dates")),
-    RegisterColumn("TB Treatment Start Dates", "tb_starts", text("tb_start_cell")),
-    RegisterColumn("Pregnancies", "pregnancies", text("pregnancies")),
-    RegisterColumn("Month 0", "art_start", lambda: F.date_format(F.col("art_start_date"), "MMMM")),
-    *[RegisterColumn(f"{m} Month {label}", "followups", text(f"m{m}_{c}"))
-      for m in FOLLOWUP_MONTHS for label, c in (("CD4", "cd4_cell"), ("Weight", "weight_cell"),
-                                                 ("TB Status", "tb_cell"))],
-    RegisterColumn("Transfer Status", "status", text("transfer_in")),
-    RegisterColumn("Year Month Sorting", "art_start", lambda: F.date_format(F.col("art_start_date"), "yyyy-MM")),
+    RegisterColumn("Phone Number", "people", text("phone")),
+    RegisterColumn("Reason Medically Eligible for ART", "eligibility", eligibility_reason),
+    RegisterColumn("WHO Stage at ART Start", "measured", at_start("who")),
+    RegisterColumn("CD4 at ART Start", "measured", at_start("cd4")),
+    RegisterColumn("Height at ART Start", "measured", at_start("height")),
+    RegisterColumn("Weight at ART Start", "measured", at_start("weight")),
+    RegisterColumn("CTX Start Dates", "treatments", lambda: render.date_list_cell(F.col("ctx_dates"))),
+    RegisterColumn("INH Start Dates", "treatments", lambda: render.date_list_cell(F.col("inh_dates"))),
+    RegisterColumn("TB Treatment Start Dates", "treatments",
+                   lambda: render.tb_treatment_cell(F.col("tb_dates"), F.col("tb_registration_no"))),
+    RegisterColumn("Pregnancies", "pregnancies", pregnancies_cell),
+    RegisterColumn("Month 0", None, lambda: F.date_format(F.col("art_start_date"), "MMMM")),
+    *[RegisterColumn(f"{m} Month {label}", "measured", text(f"m{m}_{c}"))
+      for m in FOLLOWUP_MONTHS for label, c in (("CD4", "cd4"), ("Weight", "weight"), ("TB Status", "tb"))],
+    RegisterColumn("Transfer Status", None, text("transfer_in")),
+    RegisterColumn("Year Month Sorting", None, lambda: F.date_format(F.col("art_start_date"), "yyyy-MM")),
 ]
 
 ART = RegisterSpec(
     name="MOH 361B", columns=ART_COLUMNS, sources=ART_SOURCES,
-    order=lambda: [F.date_format("art_start_date", "yyyy-MM").asc_nulls_last(),
-                   F.col("transfer_in").desc_nulls_last(), F.col("art_start_date").asc_nulls_last(),
-                   F.col("serial").asc_nulls_last(), F.col("person_id")],
-    facility_sources=frozenset({"status"}),
-    buckets=lambda: [("_ym", F.date_format("art_start_date", "yyyy-MM"), F.col("_ym").asc_nulls_last()),
-                     ("_tin", F.col("transfer_in"), F.col("_tin").desc_nulls_last())])
+    order=lambda: [F.date_format("art_start_date", "yyyy-MM").asc_nulls_last(), F.col("transfer_in").desc_nulls_last(),
+                   F.col("art_start_date").asc_nulls_last(), F.col("serial").asc_nulls_last(), F.col("person_id").asc()])
 
 
 # An example of a user-defined register built from the same sources.
@@ -350,16 +332,15 @@ CARE_SUMMARY = RegisterSpec(
     name="Care summary",
     columns=[
         RegisterColumn("Person ID", None, text("person_id")),
-        RegisterColumn("Name", "demo", text("name")),
-        RegisterColumn("Sex", "demo", text("gender")),
-        RegisterColumn("Enrollment Date", "enrollment", moment("enrollment_date")),
-        RegisterColumn("Last HIV Encounter Date", "last_visit", moment("last_visit")),
-        RegisterColumn("Last Return to Clinic Date", "rtc", moment("return_date")),
+        RegisterColumn("Name", "people", text("name")),
+        RegisterColumn("Sex", "people", text("gender")),
+        RegisterColumn("Enrollment Date", "enrolled", moment("enrolled_at")),
+        RegisterColumn("Last HIV Encounter Date", "visits", moment("last_visit")),
+        RegisterColumn("Last Return to Clinic Date", "returns", moment("return_date")),
         RegisterColumn("LTFU TO DEAD", "outcome", text("outcome_cell")),
     ],
-    sources={"demo": _demo, "enrollment": _enr, "last_visit": _last_visit, "rtc": _last_rtc, "outcome": _outcome},
-    order=lambda: [F.col("enrollment_date").asc_nulls_last(), F.col("person_id")],
-    buckets=lambda: [("_day", F.to_date("enrollment_date"), F.col("_day").asc_nulls_last())])
+    sources=PRE_ART_SOURCES,
+    order=lambda: [F.col("enrolled_at").asc_nulls_last(), F.col("person_id").asc()], order_sources=("enrolled",))
 
 
 def followup_cells(t: Tables, art_start: DataFrame, codes: Codes = DEFAULT_CODES,
@@ -411,82 +392,23 @@ def _has_candidates(t: Tables, codes: Codes) -> DataFrame:
 
 # ------------------------------------------------------------------ entry points
 
-def named_ids(value) -> set[int]:
-    """All whole numbers in a setting, at any depth of its tuples."""
-    if isinstance(value, tuple):
-        return set().union(*map(named_ids, value))
-    return {value} if isinstance(value, int) else set()
-
-
-def register_questions(codes: Codes) -> set[int]:
-    """Every id that ``codes`` names, so that no question a column reads is missing; obs of others are never needed."""
-    return set().union(*(named_ids(getattr(codes, f.name)) for f in fields(codes)))
+MEMBERS = {PRE_ART.name: membership.pre_art_members, ART.name: membership.art_members}
 
 
-def shared_tables(t: Tables, codes: Codes = DEFAULT_CODES) -> Tables:
-    """The tables with obs cut to the register questions, exact repeats removed, both computed once.
-
-    Every column source of a register reads these instead of rescanning the
-    raw obs table, so the largest table is read and shuffled once per build.
-    """
-    from carebook.session import materialize
-    obs = (t.obs.filter(F.col("concept_id").isin(sorted(register_questions(codes)))
-                        # an answer "on TB treatment" counts for TB screening, whatever the question
-                        | (F.col("value_coded") == codes.tb_on_treatment_answer))
-           .repartition("person_id").dropDuplicates(["person_id", "obs_id"]))
-    # both keep their hash partitioning by person, so per-person aggregates on them need no shuffle
-    return t.replace(obs=materialize(obs), encounter=materialize(t.encounter.repartition("patient_id")))
-
-
-def register_context(t: Tables, as_of, cohort_fn, codes: Codes = DEFAULT_CODES,
-                     enrollment: DataFrame | None = None, shared: bool = True) -> RegisterContext:
-    from carebook.session import materialize
-    if shared:
-        t = shared_tables(t, codes)
+def register_series(t: Tables, spec: RegisterSpec, dates: Sequence[dt.date], codes: Codes = DEFAULT_CODES,
+                    enrollment: DataFrame | None = None) -> DataFrame:
+    """A standard register of every facility on each date, with an ``as_of`` column, in one plan for all dates."""
     enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
     sites = facility_sites(t)
-    cohort = materialize(cohort_fn(t, enr, as_of, codes, sites))
-    return RegisterContext(t=t, enrollment=enr, cohort=cohort, as_of=as_of, codes=codes, sites=sites)
+    members = MEMBERS[spec.name](t, enr, dates, codes, sites)
+    return build_register(RegisterContext(t, enr, members, dates, codes, sites), spec)
 
 
-def pre_art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,
-                     shared: bool = True) -> DataFrame:
+def pre_art_register(t: Tables, as_of: dt.date, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None) -> DataFrame:
     """The pre-ART care register (26 columns) for every facility as of a date."""
-    return build_register(register_context(t, as_of, cohorts.pre_art_cohort, codes, enrollment, shared), PRE_ART)
-
+    return register_series(t, PRE_ART, [as_of], codes, enrollment).drop("as_of")
 
-def art_register(t: Tables, as_of, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None,
-                 shared: bool = True, sources: dict | None = None) -> DataFrame:
-    """The ART register (36 columns) for every facility as of a date.
 
-    ``sources`` may hold already computed column sources by name (for
-    example date-independent ones shared by a series of dates).
-    """
-    ctx = register_context(t, as_of, cohorts.art_cohort, codes, enrollment, shared)
-    ctx._cache.update(sources or {})
-    return build_register(ctx, ART)
-
-
-# ART register sources that do not depend on the evaluation date.
-ART_DATE_FREE_SOURCES = ("ids", "demo", "address", "attrs", "ctx_inh", "tb_starts")
-
-
-def register_series(t: Tables, spec_fn: Callable, dates: Sequence[dt.date], codes: Codes = DEFAULT_CODES,
-                    enrollment: DataFrame | None = None) -> DataFrame:
-    """One register per facility and per evaluation date, as one DataFrame with an ``as_of`` column.
-
-    The shared obs slice and enrollment do not depend on the date and are
-    computed once for all dates.
-    """
-    from carebook.session import materialize
-    t = shared_tables(t, codes)
-    enr = enrollment if enrollment is not None else materialize(enrollment_plan.care_enrollment(t, codes))
-    extra = {}
-    if spec_fn is art_register:
-        probe = RegisterContext(t=t, enrollment=enr, cohort=None, as_of=None, codes=codes)
-        extra = {"sources": {n: materialize(ART_SOURCES[n](probe)) for n in ART_DATE_FREE_SOURCES}}
-    out = None
-    for d in dates:
-        part = spec_fn(t, d, codes, enr, shared=False, **extra).withColumn("as_of", F.lit(d))
-        out = part if out is None else out.unionByName(part)
-    return out
+def art_register(t: Tables, as_of: dt.date, codes: Codes = DEFAULT_CODES, enrollment: DataFrame | None = None) -> DataFrame:
+    """The ART register (36 columns) for every facility as of a date."""
+    return register_series(t, ART, [as_of], codes, enrollment).drop("as_of")

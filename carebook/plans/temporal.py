@@ -3,16 +3,18 @@ ART eligibility, baseline values at ART start and follow-up milestones."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
-from carebook.functions.dates import as_of_ts, full_months
+from carebook.functions.dates import add_months_keep_time, as_of_ts, full_months
 from carebook.operators.intervals import START, STOP, pair_intervals
-from carebook.operators.nearest import milestone_matches, nearest_in_window
+from carebook.operators.nearest import MICROS_PER_DAY, milestone_matches, nearest_in_window
 from carebook.operators.numbering import number_rows_split
 from carebook.plans.base import live, obs_where
-from carebook.plans.retrieval import tb_screening_obs
+from carebook.plans.retrieval import tb_screening_obs, tb_status
 from carebook.sources.tables import Tables
 
 
@@ -108,10 +110,12 @@ ELIGIBILITY_CD4_PCR = "Clinical + CD4 + HIV DNA PCR"
 ELIGIBILITY_PCR = "Clinical + HIV DNA PCR"
 
 
-def art_eligibility(t: Tables, art_start: DataFrame, as_of, codes: Codes = DEFAULT_CODES,
-                    snapshots: DataFrame | None = None) -> DataFrame:
-    """Per person, the first snapshot meeting an age-specific eligibility rule: date, reason, evidence."""
-    snaps = snapshots if snapshots is not None else clinical_snapshots(t, as_of, codes)
+def first_eligible(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per person, the first snapshot up to ``as_of`` that meets an age-specific rule: ``eligible_at``, ``reason``, ``evidence``.
+
+    A snapshot depends on earlier obs only, so the answer for an earlier date is this one if it is not later.
+    """
+    snaps = clinical_snapshots(t, as_of, codes)
     births = t.person.select("person_id", "birthdate").filter(F.col("birthdate").isNotNull())
     df = snaps.join(births, "person_id").withColumn("age", full_months(F.col("birthdate"), F.col("obs_datetime")))
     age, p, a = F.col("age"), F.col("peds_stage"), F.col("adult_stage")
@@ -144,12 +148,19 @@ def art_eligibility(t: Tables, art_start: DataFrame, as_of, codes: Codes = DEFAU
     first = (df.filter(F.col("reason").isNotNull()).groupBy("person_id")
              .agg(F.min_by(F.struct("obs_datetime", "reason", "evidence"), F.struct("obs_datetime", "obs_id"))
                   .alias("_e")))
+    return first.select("person_id", F.col("_e.obs_datetime").alias("eligible_at"), "_e.reason", "_e.evidence")
+
+
+def eligibility_date(art_start: Column) -> Column:
+    """When someone became eligible, unless ART had begun before."""
+    return F.when(~F.coalesce(F.col("eligible_at") > art_start, F.lit(False)), F.col("eligible_at"))
+
+
+def art_eligibility(t: Tables, art_start: DataFrame, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Per person who ever met an eligibility rule: date, reason and evidence of the first time."""
     start = art_start.select(F.col("patient_id").alias("person_id"), "art_start_date")
-    return first.join(start, "person_id", "left").select(
-        "person_id",
-        F.when(~F.coalesce(F.col("_e.obs_datetime") > F.col("art_start_date"), F.lit(False)),
-               F.col("_e.obs_datetime")).alias("eligibility_date"),
-        F.col("_e.reason").alias("reason"), F.col("_e.evidence").alias("evidence"))
+    return first_eligible(t, as_of, codes).join(start, "person_id", "left").select(
+        "person_id", eligibility_date(F.col("art_start_date")).alias("eligibility_date"), "reason", "evidence")
 
 
 def anchors_of(art_start: DataFrame) -> DataFrame:
@@ -182,17 +193,60 @@ def baseline_obs(t: Tables, art_start: DataFrame, concepts, as_of, age_limit: in
                          for c in ["obs_id", "concept_id", "obs_datetime", "value_numeric", "value_coded"]])
 
 
+BASELINE = 0   # the month under which ``measurements_from_start`` gives the values at ART start
+
+
+def measurements_from_start(t: Tables, art_start: DataFrame, months: Sequence[int] = (), codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """The obs nearest ART start and nearest each follow-up milestone, for all measures in one join.
+
+    One row per (person, measure, month, milestone) with a match. Measures are 'who', 'cd4', 'height' and
+    'weight' at the start (``month`` is ``BASELINE``; height and weight up to age 12 only), and 'cd4', 'weight' and 'tb' at
+    the milestones of ``months``. ``best`` holds the obs. Windows and ties are those of ``baseline_obs``,
+    ``milestone_values`` and ``milestone_tb_status``.
+    """
+    groups = {"who": (codes.who_adult_question, codes.who_peds_question), "cd4": (codes.cd4_count, codes.cd4_percent),
+              "height": (codes.height,), "weight": (codes.weight,)}
+    measure = F.coalesce(*[F.when(F.col("concept_id").isin(*concepts), F.lit(name)) for name, concepts in groups.items()])
+    status = F.when(F.lit(bool(months)) & F.col("value_coded").isNotNull(), tb_status(F.col("concept_id"), F.col("value_coded"), codes))
+    concepts = None if months else [c for group in groups.values() for c in group]
+    events = (obs_where(t, concepts=concepts)
+              .select("person_id", "obs_id", "obs_datetime", "concept_id", "value_numeric", "value_coded", status.alias("status"),
+                      F.explode(F.array_compact(F.array(measure, F.when(status.isNotNull(), F.lit("tb"))))).alias("measure")))
+    births = t.person.select("person_id", "birthdate")
+    anchors = anchors_of(art_start).join(births, "person_id", "left").select(
+        "person_id", "anchor", F.coalesce(F.floor(full_months(F.col("birthdate"), F.col("anchor")) / 12) > 12, F.lit(False)).alias("grown"))
+    rows = anchors.join(events, "person_id").withColumn("month", F.explode(F.array(*[F.lit(m) for m in (BASELINE, *months)])))
+
+    cycle, at_start, kind = codes.milestone_cycle_months, F.col("month") == BASELINE, F.col("measure")
+    turn = F.round((F.months_between("obs_datetime", "anchor") - F.col("month")) / F.lit(cycle), 0).cast("int")
+    rows = rows.withColumn("milestone", F.when(at_start, F.lit(BASELINE)).otherwise(F.col("month") + F.lit(cycle) * turn))
+    away = F.abs(F.timestamp_diff("MICROSECOND", add_months_keep_time(F.col("anchor"), F.col("milestone")), F.col("obs_datetime")))
+    days = F.abs(F.datediff(F.to_date("obs_datetime"), F.to_date("anchor")))
+    near_start = (F.col("obs_datetime").between(F.timestamp_add("DAY", F.lit(-codes.baseline_days_before), F.col("anchor")),
+                                                F.timestamp_add("DAY", F.lit(codes.baseline_days_after), F.col("anchor")))
+                  & (kind != "tb") & ~(F.col("grown") & kind.isin("height", "weight")))
+    near_milestone = ((F.col("milestone") >= F.col("month")) & (F.col("away") < codes.milestone_half_window_days * MICROS_PER_DAY)
+                      & ((kind == "tb") | (kind.isin("cd4", "weight") & F.col("value_numeric").isNotNull())))
+    rows = rows.withColumn("away", F.when(at_start, days.cast("long")).otherwise(away))
+    values = F.struct("obs_id", "obs_datetime", "concept_id", "value_numeric", "value_coded", "status")
+    # at the start ties go to the lower id, at a milestone to the earlier obs
+    order = F.struct("away", F.when(~at_start, F.col("obs_datetime")).alias("at"), "obs_id")
+    return (rows.filter(F.when(at_start, near_start).otherwise(near_milestone))
+            .groupBy("person_id", "measure", "month", "milestone").agg(F.min_by(values, order).alias("best")))
+
+
 def art_start_baselines(t: Tables, art_start: DataFrame, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Baseline WHO stage, CD4, height and weight at ART start for every patient on ART."""
-    who = baseline_obs(t, art_start, [codes.who_adult_question, codes.who_peds_question], as_of, codes=codes)
-    cd4 = baseline_obs(t, art_start, [codes.cd4_count, codes.cd4_percent], as_of, codes=codes)
-    height = baseline_obs(t, art_start, [codes.height], as_of, 12, codes)
-    weight = baseline_obs(t, art_start, [codes.weight], as_of, 12, codes)
-    return (who.select("patient_id", F.col("value_coded").alias("who_stage_answer"))
-            .join(cd4.select("patient_id", F.col("value_numeric").alias("cd4_value"),
-                             F.col("concept_id").alias("cd4_concept_id")), "patient_id")
-            .join(height.select("patient_id", F.col("value_numeric").alias("height")), "patient_id")
-            .join(weight.select("patient_id", F.col("value_numeric").alias("weight")), "patient_id"))
+    found = measurements_from_start(t, art_start, codes=codes).filter(F.col("best.obs_datetime") <= as_of_ts(as_of))
+
+    def value(measure: str, column: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(f"best.{column}")))
+
+    per = found.groupBy("person_id").agg(
+        value("who", "value_coded").alias("who_stage_answer"), value("cd4", "value_numeric").alias("cd4_value"),
+        value("cd4", "concept_id").alias("cd4_concept_id"), value("height", "value_numeric").alias("height"),
+        value("weight", "value_numeric").alias("weight"))
+    return anchors_of(art_start).join(per, "person_id", "left").drop("anchor").withColumnRenamed("person_id", "patient_id")
 
 
 def anchored_obs_series(t: Tables, art_start: DataFrame, concepts) -> DataFrame:

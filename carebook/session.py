@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are written for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time; the session time zone is
-# fixed because all clinical times are zone-less.
+# fixed because all clinical times are zone-less; noting the Python line of every
+# column function would slow down the planning of wide registers.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

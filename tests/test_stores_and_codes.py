@@ -1,13 +1,15 @@
 """Identifier stores that cannot be read, and registers of sites with their own codes."""
 
+import datetime as dt
 from dataclasses import replace
 
 import pytest
+from builders import frame
 from py4j.protocol import Py4JJavaError
 
 from carebook.config import DEFAULT_CODES
-from carebook.plans.registers import register_questions
-from carebook.sources.tables import read_if_present
+from carebook.plans.measures import treatment_start_dates
+from carebook.sources.tables import Tables, read_if_present
 
 
 def test_only_a_missing_store_counts_as_empty(spark, tmp_path):
@@ -18,6 +20,11 @@ def test_only_a_missing_store_counts_as_empty(spark, tmp_path):
         read_if_present(spark, str(tmp_path / "store"))
 
 
-def test_register_reads_the_questions_of_its_own_codes():
-    own = replace(DEFAULT_CODES, weight=99001, ctx_starts=((99002, None),))
-    assert {99001, 99002, own.cd4_count} <= register_questions(own)
+def test_measures_follow_the_codes_of_a_site(spark):
+    own = replace(DEFAULT_CODES, ctx_started=(99001, 99002))
+    times = [dt.datetime(2012, 5, 1), dt.datetime(2012, 3, 1)]
+    obs = frame(spark, "obs", [{"obs_id": i, "person_id": 1, "concept_id": 99001, "value_coded": 99002, "obs_datetime": at}
+                              for i, at in enumerate(times)])
+    found = treatment_start_dates(Tables(obs=obs), own).collect()
+    assert [(r.ctx_dates, r.inh_dates, r.tb_dates) for r in found] == [(sorted(times), [], [])]
+    assert treatment_start_dates(Tables(obs=obs)).count() == 0
