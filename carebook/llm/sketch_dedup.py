@@ -36,7 +36,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,13 +144,14 @@ def shared_values(sets: DataFrame, kept: int) -> DataFrame:
 
 
 def listed(sets: DataFrame) -> DataFrame:
-    """``node``, ``size``, ``own`` and ``value`` for the inverted lists in which linked sets are sure to meet.
+    """``node``, ``size``, ``own``, ``value`` and ``left`` for the inverted lists in which linked sets are sure to meet.
 
-    ``own`` is the share of a set's sketch that no other set retains.
+    ``own`` is the share of a set's sketch that no other set retains; ``left`` counts the shared values from this one on.
     """
     found = shared_values(sets, KEPT)
     return found.select("node", "size", (1 - F.size("shared") / F.least("size", F.lit(KEPT))).alias("own"),
-                        F.explode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("s")).select("node", "size", "own", "s.value")
+                        F.size("shared").alias("shared"), F.posexplode(F.slice("shared", F.lit(1), F.size("shared") - F.col("needed") + 1)).alias("place", "s")
+                        ).select("node", "size", "own", "s.value", (F.col("shared") - F.col("place")).alias("left"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -164,8 +165,15 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return written(beside(written(allowed), "runs").filter(linked("runs_a", "runs_b")).drop("runs_a", "runs_b"))
 
 
-def of_similar_size(rows: DataFrame) -> DataFrame:
-    return rows.filter(100 * F.least("size_a", "size_b") >= LINK_PERCENT * F.greatest("size_a", "size_b"))
+def may_link(a: str, b: str) -> Column:
+    """Whether two entries of a list leave room for enough common values, if this is the first one both sets have.
+
+    It is the first for one of the lists in which linked sets meet, as all sets order shared values alike.
+    """
+    sizes, left = (F.col(f"{a}.size"), F.col(f"{b}.size")), F.least(f"{a}.left", f"{b}.left")
+    complete = F.greatest(*sizes) <= KEPT
+    return ((100 * F.least(*sizes) >= LINK_PERCENT * F.greatest(*sizes))
+            & F.when(complete, (100 + LINK_PERCENT) * left >= LINK_PERCENT * (sizes[0] + sizes[1])).otherwise(left >= LEAST_SHARED[KEPT]))
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -185,18 +193,18 @@ def grouped(docs: DataFrame) -> DataFrame:
     lists = written(listed(sets))
 
     # each list's most typical node against the others
-    typical = lists.groupBy("value").agg(F.min(F.struct("own", "node", "size")).alias("t"))
-    pairs = of_similar_size(lists.join(typical, "value").select(F.col("t.node").alias("a"), F.col("node").alias("b"),
-                                                                F.col("t.size").alias("size_a"), F.col("size").alias("size_b")))
-    roots = components(confirmed(pairs.filter("a != b").select("a", "b").distinct(), sets))
+    entry = F.struct("own", "node", "size", "left")
+    typical = lists.groupBy("value").agg(F.min(entry).alias("a"))
+    pairs = lists.select("value", entry.alias("b")).join(typical, "value").filter(may_link("a", "b") & (F.col("a.node") != F.col("b.node")))
+    roots = components(confirmed(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets))
     lists = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = nodes.select("node", "stands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
     # all nodes that share a list and are still in different groups
     apart = written(in_several_groups(lists, "value"))
-    side = lambda name: apart.select("value", *[F.col(c).alias(f"{c}_{name}") for c in ("node", "root", "size")])
-    pairs = of_similar_size(side("a").join(side("b"), "value").filter("node_a < node_b and root_a != root_b"))
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct()
+    side = lambda name: apart.select("value", F.struct("node", "root", "size", "left").alias(name))
+    pairs = side("a").join(side("b"), "value").filter((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root")) & may_link("a", "b"))
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")).distinct()
     links = confirmed(pairs, sets)
     groups = regrouped(groups, components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))))
 
