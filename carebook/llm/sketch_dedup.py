@@ -46,7 +46,7 @@ from carebook.llm.shared import read, written
 
 RUN_WORDS = 3
 LINK_PERCENT = 85
-KEPT = 256
+KEPT = 1024
 SCREENED = 64
 MISSED = 1e-12
 
