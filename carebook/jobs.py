@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from carebook.config import DEFAULT_CODES
 from carebook.plans import arv as arv_plan
 from carebook.functions import render
-from carebook.plans import base, cohorts, enrollment, followup, identifiers, measures, pregnancy, retrieval, serials, temporal
+from carebook.plans import (base, cohorts, enrollment, followup, identifiers, measures, monthly, pregnancy, regimens, retrieval, serials,
+                            temporal)
 from carebook.sources.tables import load_tables, read_if_present, table_row_counts
 
 # The evaluation date of the standard quarterly reports.
@@ -488,6 +489,44 @@ def art_cohort_retention(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF)
     return followup.art_cohort_retention(t, enr, as_of)
 
 
+def art_regimen_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each patient's ARV regimens over time, and what every switch added or dropped."""
+    return regimens.art_regimen_history(load_tables(spark, source))
+
+
+def pregnancy_art_coverage(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per facility and year, in how many pregnancies the mother was on ART, and since when."""
+    t, enr = _enrolled(spark, source)
+    return regimens.pregnancy_art_coverage(t, enr, as_of)
+
+
+def monthly_care_report(spark: SparkSession, source: str, first=dt.date(2001, 1, 1), last=dt.date(2013, 6, 30)) -> DataFrame:
+    """Each facility's monthly summary: new on its registers, and in care and on ART at month end."""
+    t, enr = _enrolled(spark, source)
+    return monthly.monthly_care_report(t, enr, first, last)
+
+
+# ---------------------------------------------------------------- checks
+
+def check_clinical_records(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Records that contradict the calendar or each other, written to a quarantine folder for correction."""
+    from carebook.plans import audit
+    return audit.quarantine(load_tables(spark, source), out or output_folder(spark, "quarantine"))
+
+
+def reconcile_registers(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """People whom registers list at one facility but who were last seen at another."""
+    from carebook.plans import audit
+    t, enr = _enrolled(spark, source)
+    return audit.reconcile_registers(t, enr, as_of)
+
+
+def register_restatement(spark: SparkSession, source: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cells of the ART register for a date that records entered later have changed."""
+    from carebook.plans import audit
+    return audit.register_restatement(load_tables(spark, source), as_of)
+
+
 # ---------------------------------------------------------------- clinic numbers
 
 def latest_serial_per_facility(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.config import DEFAULT_CODES, Codes
@@ -47,16 +47,12 @@ def missed_appointments(t: Tables, enrollment: DataFrame, as_of, codes: Codes =
                     F.col("outcome").isNotNull().alias("lost"), "name", "phone", "address"))
 
 
-def outcomes_at_reviews(t: Tables, reviews: DataFrame, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """The care outcome of each ``(person_id, review)``, from what was recorded up to that review.
-
-    All reviews are answered in one pass: each record meets its person's few reviews
-    and is aggregated at once, partly before the shuffle.
-    """
+def outcome_records(t: Tables, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Every record that bears on a person's care outcome, with its time ``at`` and ``kind``."""
     tq, ta = codes.transfer_out
     returns = F.col("concept_id").isin(list(codes.return_visit_questions))
     transfer = (F.col("concept_id") == tq) & (F.col("value_coded") == ta)
-    records = (
+    return (
         obs_where(t, returns | transfer, [tq, *codes.return_visit_questions])
         .select("person_id", F.col("obs_datetime").alias("at"), F.when(returns, "return").otherwise("transfer").alias("kind"),
                 "value_datetime")
@@ -65,13 +61,25 @@ def outcomes_at_reviews(t: Tables, reviews: DataFrame, as_of, codes: Codes = DEF
         .unionByName(measures.death_records(t, as_of, codes).select(
             "person_id", F.col("d").alias("at"), F.lit("death").alias("kind")), allowMissingColumns=True))
 
-    def latest(kind: str, value: str):
+
+def outcome_facts() -> list[Column]:
+    """Aggregates over ``outcome_records`` that ``measures.outcome_at`` reads; all are maxima, so they add up over time."""
+    def latest(kind: str, value: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(value)))
 
-    facts = (records.join(reviews, "person_id").filter(F.col("at") <= F.col("review")).groupBy("person_id", "review")
-             .agg(latest("visit", "at").alias("last_visit"), latest("transfer", "at").alias("transfer"),
-                  latest("death", "at").alias("death_date"), latest("return", "value_datetime").alias("rtc_value"),
-                  F.bool_or(F.col("kind") == "return").alias("has_rtc")))
+    return [latest("visit", "at").alias("last_visit"), latest("transfer", "at").alias("transfer"),
+            latest("death", "at").alias("death_date"), latest("return", "value_datetime").alias("rtc_value"),
+            F.max(F.col("kind") == "return").alias("has_rtc")]
+
+
+def outcomes_at_reviews(t: Tables, reviews: DataFrame, as_of, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """The care outcome of each ``(person_id, review)``, from what was recorded up to that review.
+
+    All reviews are answered in one pass: each record meets its person's few reviews
+    and is aggregated at once, partly before the shuffle.
+    """
+    facts = (outcome_records(t, as_of, codes).join(reviews, "person_id").filter(F.col("at") <= F.col("review"))
+             .groupBy("person_id", "review").agg(*outcome_facts()))
     return facts.select("person_id", "review", measures.outcome_at(F.col("review"), codes).alias("outcome"))
 
 
