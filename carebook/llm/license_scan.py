@@ -11,11 +11,14 @@ A phrase counts only where all its words stand consecutively. A notice of
 more than ``SHORT`` words counts from ``MIN_COVER`` of its word pairs, a shorter one only as a whole. Words are runs of digits, letters and
 non-ASCII characters, lower-cased; lower-casing non-ASCII letters as well cannot
 create or hide an ASCII template word. A null text counts as empty. Rows equal in
-``doc_id`` and text share their votes and each get the same result.
+``doc_id`` and text share their votes and each get the same result. An empty
+table gives an empty result; further columns of any name are carried along untouched.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +89,12 @@ def voted_spans(rows: DataFrame) -> DataFrame:
     return merged.groupBy(*key).agg(F.array_sort(F.collect_set(span)).alias("voted"))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Each row (as the struct ``doc``) with ``n_words`` and its ``spans`` in word positions."""
-    rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
+def scan_licenses(docs: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Each row (its ``columns`` as the struct ``doc``) with ``n_words`` and its ``spans`` in word positions.
+
+    Columns that are not asked for stay out of the shuffles; without ``text`` those hold no texts.
+    """
+    rows = docs.select(F.struct(*columns).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-2**63)).alias("key_id"), F.xxhash64("text").alias("key_text"))
     none = F.array().cast("array<struct<start:int,end:int,template:string,label:string,exact:boolean,cover:double>>")
     return (rows.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long")).drop("text")
@@ -101,7 +107,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["exact"])
     labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
     starts = F.transform(base, lambda s: s["start"])
-    return (scan_licenses(read(spark, folder, "documents"))
+    return (scan_licenses(read(spark, folder, "documents"), ["doc_id"])
             .select("doc.doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
                     F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
                     labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),

@@ -6,12 +6,16 @@ often than chance allows, and hardly ever in clean ones. A Levenshtein automaton
 of distance one is intersected with the lexicon's trie; its states are built as
 words need them, so most words stop after a few letters. Each match is then read
 in its context: inside quotation marks or after a reporting verb it counts as
-quoted, elsewhere as direct. A logistic model over direct, misspelled and quoted
-matches gives the score, from 0 to 1.
+quoted, elsewhere as direct. A logistic model weighs the matches of each passage of
+about ``2 * HALF_PASSAGE`` words: those from the starting list, learned ones, misspelled
+and quoted ones. The strongest passage gives the document's score, from 0 to 1. It must
+stand out the more, the more passages there are, so a long clean text is not taken for
+toxic because chance matches add up in it.
 
 Only the text is scored. A null text counts as empty and gets the score of a
 text without matches. Texts are read whole. Without usable labels the starting
-list and starting weights apply.
+list and starting weights apply. Repeated rows get equal scores, an empty table gives an
+empty result, and further columns do not matter.
 
 Learning uses at most ``MAX_TOXIC`` toxic and ``MAX_CLEAN`` clean labelled
 documents, chosen by a hash; scoring covers all documents. Their words are counted
@@ -29,13 +33,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carebook.llm.shared import read, written
 
 MAX_TOXIC, MAX_CLEAN = 1500, 4500
 STARTING_WORDS = ("idiot", "stupid", "moron", "trash", "loser", "clown", "pathetic", "disgusting", "scum", "worthless")
-STARTING_WEIGHTS = (-3.0, 4.0, 1.5, 0.5)   # constant, direct, misspelled, quoted
+STARTING_WEIGHTS = (-3.0, 4.0, 2.0, 1.5, 0.5)   # constant, listed, learned, misspelled, quoted
+# Common words one letter away from a word of the starting list.
+NOT_MISSPELLED = frozenset("crash crown idiom loner looser lose loses lover lower thrash".split())
+HALF_PASSAGE = 250         # words; passages overlap by half, so none cuts an outburst in two
 REPORTING = frozenset("said says called calls wrote writes quote quoted reads term word".split())
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 STEM_LENGTHS = range(4, 9)
@@ -132,17 +138,35 @@ def quoted(text: str, start: int, end: int) -> bool:
     return not REPORTING.isdisjoint(WORD.findall(before)[-3:])
 
 
-def count_matches(text: str | None, automaton: LexiconAutomaton) -> tuple[int, int, int]:
-    """Direct, misspelled and quoted matches in a text."""
+def matches_by_half(text: str | None, automaton: LexiconAutomaton) -> np.ndarray:
+    """Listed, learned, misspelled and quoted matches in each half passage of a text; two halves at least."""
     low = (text or "").lower()
-    match = automaton.match
-    if not any(match(w) for w in set(WORD.findall(low))):
-        return 0, 0, 0
-    counts = [0, 0, 0]
-    for m in WORD.finditer(low):
-        if kind := match(m[0]):
-            counts[2 if quoted(low, *m.span()) else 2 - kind] += 1
-    return tuple(counts)
+    words, match = WORD.findall(low), automaton.match
+    counts = np.zeros((max(2, -(-len(words) // HALF_PASSAGE)), 4), np.int64)
+    if any(match(w) for w in set(words)):
+        for i, m in enumerate(WORD.finditer(low)):
+            kind = match(m[0])
+            if kind == 2 or (kind == 1 and m[0] not in NOT_MISSPELLED):
+                column = 3 if quoted(low, *m.span()) else 2 if kind == 1 else int(m[0] not in STARTING_WORDS)
+                counts[i // HALF_PASSAGE, column] += 1
+    return counts
+
+
+def totals(halves: np.ndarray) -> tuple[int, int, int]:
+    """Direct, misspelled and quoted matches in the whole text."""
+    listed, learned, misspelled, in_quotes = halves.sum(axis=0).tolist()
+    return listed + learned, misspelled, in_quotes
+
+
+def count_matches(text: str | None, automaton: LexiconAutomaton) -> tuple[int, int, int]:
+    return totals(matches_by_half(text, automaton))
+
+
+def strongest_passage(halves: np.ndarray, weights: np.ndarray) -> list[int]:
+    """The match counts of the passage with the highest score, and the number of passages."""
+    passages = halves[:-1] + halves[1:]
+    best = int(np.argmax(inputs(passages) @ weights)) if passages.any() else 0
+    return [*passages[best].tolist(), len(passages)]
 
 
 @dataclass
@@ -152,37 +176,39 @@ class ToxicityModel:
     weights: tuple[float, ...] = STARTING_WEIGHTS
 
     def score_column(self, text: Column) -> Column:
-        """Struct of ``score`` and the three match counts for a text column."""
+        """Struct of ``score``, the three match counts and the ``strongest`` passage for a text column."""
         words, stems, weights = self.words, self.stems, np.array(self.weights)
         automata: list[LexiconAutomaton] = []   # built once per Python worker
 
         def score(texts: pd.Series) -> pd.DataFrame:
             if not automata:
                 automata.append(LexiconAutomaton(words, stems))
-            counts = np.array([count_matches(t, automata[0]) for t in texts], np.int64).reshape(-1, 3)
-            out = pd.DataFrame(counts, columns=["n_direct", "n_misspelled", "n_quoted"])
-            out.insert(0, "score", probability(counts, weights))
+            halves = [matches_by_half(t, automata[0]) for t in texts]
+            strongest = [strongest_passage(h, weights) for h in halves]
+            out = pd.DataFrame([totals(h) for h in halves], columns=["n_direct", "n_misspelled", "n_quoted"])
+            out.insert(0, "score", probability(np.array(strongest, np.int64).reshape(-1, 5), weights))
+            out["strongest"] = strongest
             return out
 
-        return F.pandas_udf(score, T.StructType([T.StructField("score", T.DoubleType())] + [
-            T.StructField(n, T.LongType()) for n in ("n_direct", "n_misspelled", "n_quoted")]))(text)
+        return F.pandas_udf(score, "score double, n_direct long, n_misspelled long, n_quoted long, strongest array<long>")(text)
 
 
 def inputs(counts: np.ndarray) -> np.ndarray:
     """Model inputs: a constant and the damped counts."""
-    return np.hstack([np.ones((len(counts), 1)), np.log2(1 + np.minimum(counts, 15))])
+    return np.hstack([np.ones((len(counts), 1)), np.log2(1 + counts)])
 
 
-def probability(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-inputs(counts) @ weights))
+def probability(strongest: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Scores from strongest passages: the odds are shared among all passages that might have stood out by chance."""
+    return 1 / (1 + strongest[:, 4] * np.exp(-inputs(strongest[:, :4]) @ weights))
 
 
-def fit_weights(counts: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+def fit_weights(strongest: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression drawn towards the starting weights, by Newton steps."""
-    x, prior = inputs(counts), np.array(STARTING_WEIGHTS)
+    x, prior = inputs(strongest[:, :4]), np.array(STARTING_WEIGHTS)
     w = prior.copy()
     for _ in range(30):
-        p = 1 / (1 + np.exp(-x @ w))
+        p = probability(strongest, w)
         gradient = x.T @ (toxic - p) - (w - prior)
         w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w)), gradient)
     return tuple(float(v) for v in w)
@@ -256,8 +282,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = written(docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").select("toxic", "text"))
     words, stems = learn_terms(*word_contexts(sample))
     found = sample.select("toxic", ToxicityModel(words, stems).score_column(F.col("text")).alias("s")).select("toxic", "s.*").toPandas()
-    counts = found[["n_direct", "n_misspelled", "n_quoted"]].to_numpy(np.int64)
-    return ToxicityModel(words, stems, fit_weights(counts, found["toxic"].to_numpy(float)))
+    strongest = np.array(found["strongest"].tolist(), np.int64).reshape(-1, 5)
+    return ToxicityModel(words, stems, fit_weights(strongest, found["toxic"].to_numpy(float)))
 
 
 def held_out(doc_id: Column) -> Column:
