@@ -6,7 +6,8 @@ One Structured Streaming query unions the three change streams, and each
 micro-batch (``foreachBatch``):
 
 1. appends the batch to a change log partitioned by batch id, replacing that
-   batch's partition, so a replayed batch writes the same files again;
+   batch's partition, so a replayed batch writes the same files again; the
+   steps below read the batch from there, by column and in parts of any size;
 2. finds the touched people: those named by the new rows and by the earlier
    versions of the same row ids (a row can move to another person);
 3. recomputes enrollment for the touched people only, from full history:
@@ -99,19 +100,17 @@ class EnrollmentRefresher:
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of changes: one struct column per table, of which one is filled, and ``arrival``."""
-        changes = changes.persist()
         touched = None
         for table, (id_col, person_col) in CHANGED_TABLES.items():
             rows = changes.filter(F.col(table).isNotNull()).select(f"{table}.*", "arrival")
             (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{self.log_path}/{table}"))
-            named = rows.select(F.col(person_col).alias("person_id"))
-            versions = getattr(self.base, table).select(id_col, person_col)
             log = self._log(table)
-            if log is not None:
-                versions = versions.unionByName(log.select(id_col, person_col))
-            earlier = (versions.join(rows.select(id_col), id_col, "left_semi")
+            batch = log.filter(F.col("batch_id") == batch_id)
+            named = batch.select(F.col(person_col).alias("person_id"))
+            versions = getattr(self.base, table).select(id_col, person_col).unionByName(log.select(id_col, person_col))
+            earlier = (versions.join(batch.select(id_col), id_col, "left_semi")
                        .select(F.col(person_col).alias("person_id")))
             part = named.unionByName(earlier)
             touched = part if touched is None else touched.unionByName(part)
@@ -133,7 +132,6 @@ class EnrollmentRefresher:
         (staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.table_path))
         touched.unpersist()
-        changes.unpersist()
 
     # ------------------------------------------------------------------ the stream
 
