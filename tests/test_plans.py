@@ -40,3 +40,8 @@ def test_obs_filters_reach_the_scan(spark, sf001):
     plan = _plan(jobs.arv_current(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*In\(concept_id", plan)
     assert "ReadSchema: struct<person_id:bigint,encounter_id:bigint,concept_id:int,value_coded:int,voided:boolean>" in plan
+
+
+def test_eligibility_works_out_an_age_once_per_snapshot(spark, sf001, capsys):
+    jobs.art_eligibility(spark, sf001).explain()
+    assert capsys.readouterr().out.count("dayofmonth(birthdate") == 1
